@@ -9,6 +9,7 @@ at another line without touching code.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
 
 # Station codes (signatures) watched by the default loads: Svedala, Skurup, Lemmeströ.
 WATCHED_STATIONS = ("Sea", "Srp", "Lmm")
@@ -54,3 +55,24 @@ class RailConfig:
 
 
 DEFAULT = RailConfig()
+
+
+@dataclass(frozen=True)
+class RunDates:
+    """Run dates of the scheduled loads over the sample landing period (2026-03-23 to 2026-04-12).
+
+    A production scheduler passes today's date as ``as_of``; these defaults
+    replay one run of each load mode over the landed sample polls.
+    """
+
+    as_of: date = date(2026, 3, 29)
+    range_first: date = date(2026, 3, 30)
+    range_last: date = date(2026, 4, 1)
+    days_back: int = 2
+    days_back_as_of: date = date(2026, 4, 5)
+    # Polls with a lower id form the lake's earlier state in an incremental refresh.
+    incremental_from_poll: int = 202604010000000
+    board_day: str = "2026-03-29"
+
+
+RUN_DATES = RunDates()

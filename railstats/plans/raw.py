@@ -18,12 +18,20 @@ from railstats.operators.filters import LoadWindow, apply_window, filter_county,
 from railstats.operators.normalize import normalize_announcements
 from railstats.operators.upsert import latest_by_key
 from railstats.operators.validate import loadable
-from railstats.schemas import ANNOUNCEMENT_KEY
+from railstats.functions.naming import snake_case
+from railstats.schemas import ANNOUNCEMENT_FIELDS, ANNOUNCEMENT_KEY, LANDING_ORDER
 from railstats.sources.responses import scan_stations
 
 ADVERTISED = "advertised_time_at_location"
 
 
+def normalize_announcements_columns() -> list[str]:
+    """Column order of normalised announcements: key, other declared fields by name, landing order."""
+    key = set(ANNOUNCEMENT_KEY)
+    rest = sorted(snake_case(f.name) for f in ANNOUNCEMENT_FIELDS.fields if snake_case(f.name) not in key)
+    return list(ANNOUNCEMENT_KEY) + rest + list(LANDING_ORDER)
+
+
 def scan_announcements(landed: DataFrame) -> DataFrame:
     """Every landed row normalised: snake_case names, parsed times, nothing filtered."""
     return normalize_announcements(landed)
