@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railstats.config import DEFAULT, RailConfig
 from railstats.jobs.marts import network_passage_facts
-from railstats.plans import network, runs
+from railstats.plans import network, prediction, runs
+from railstats.sources.landed import LandedTables
 
 
 def network_punctuality_by_station_day(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
@@ -102,3 +103,18 @@ def station_network_components(spark: SparkSession, folder: str, cfg: RailConfig
 def reachable_stations(spark: SparkSession, folder: str, start: str = "Srp", cfg: RailConfig = DEFAULT) -> DataFrame:
     """Stations reachable from a start station along train runs, with the fewest hops."""
     return runs.reachable_stations(network_passage_facts(spark, folder, cfg), start)
+
+
+def _features(spark: SparkSession, folder: str, cfg: RailConfig) -> DataFrame:
+    t = LandedTables(spark, folder)
+    return prediction.passage_features(t.announcement_polls(), network_passage_facts(spark, folder, cfg), t.poll_log(), 2, cfg).cache()
+
+
+def delay_prediction_model(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Fit a final-delay regression on earlier days; error on train and held-out days with the estimate baseline."""
+    return prediction.delay_prediction_model(_features(spark, folder, cfg))
+
+
+def on_time_classifier(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Fit an on-time classifier from what was known two hours ahead; accuracy and AUC on held-out days."""
+    return prediction.on_time_classifier(_features(spark, folder, cfg), cfg.on_time_threshold)
