@@ -68,9 +68,13 @@ class Lake:
             raise
 
     def write_days(self, df: DataFrame, table: str) -> None:
-        """Rewrite only the operating-day partitions present in ``df``."""
+        """Rewrite only the operating-day partitions present in ``df``.
+
+        ``REBALANCE`` on the day lets adaptive execution split a large day
+        into advisory-sized tasks (and files) instead of one task per day.
+        """
         (
-            df.repartition(DAY)
+            df.hint("rebalance", DAY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
@@ -210,7 +214,7 @@ class Lake:
 
     def write_whole_days(self, df: DataFrame, table: str) -> None:
         """Replace the whole table, partitioned by day."""
-        df.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(self.path(table))
+        df.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(self.path(table))
 
     def fact(self) -> DataFrame:
         return self.read(FACT).select(*FACT_COLUMNS)
