@@ -19,8 +19,17 @@ OVER_WATCHED_FACT = (
     "departure_board",
     "operating_days",
     "daily_passage_summary",
+    "trains_per_day_by_direction",
+    "avg_trains_per_day",
+    "latest_operating_day",
+    "check_accepted_values",
+)
+OVER_NETWORK_FACT = (
+    "network_punctuality_by_station_day",
+    "network_trains_per_day",
+    "cancellation_rates",
+    "hourly_departure_profile",
 )
-OVER_NETWORK_FACT = ("network_punctuality_by_station_day",)
 STANDALONE = ("passage_facts", "network_passage_facts", "duplicate_landings", "late_landed_polls")
 
 
