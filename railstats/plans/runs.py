@@ -155,7 +155,14 @@ def missed_connections(passages: DataFrame, min_transfer: int = 2, max_transfer:
     slots its transfer window touches, then the exact window is applied.
     """
     width = max_transfer * 60
-    arr = passages.where(F.col("activity_type") == "Ankomst").select(
+    # Both sides of the self-join read one narrow, checkpointed projection,
+    # so the fact is computed once however it was built.
+    events = cut_lineage(
+        passages.where(F.col("activity_type").isin("Ankomst", "Avgang")).select(
+            "location_signature", "train_ident", "activity_type", "advertised_time", "effective_time"
+        )
+    )
+    arr = events.where(F.col("activity_type") == "Ankomst").select(
         "location_signature",
         F.col("train_ident").alias("arriving_train"),
         F.col("advertised_time").alias("arrival_time"),
@@ -164,7 +171,7 @@ def missed_connections(passages: DataFrame, min_transfer: int = 2, max_transfer:
     lo = F.unix_seconds("arrival_time") + min_transfer * 60
     hi = F.unix_seconds("arrival_time") + max_transfer * 60
     arr = arr.withColumn("slot", F.explode(F.sequence(F.floor(lo / width), F.floor(hi / width))))
-    dep = passages.where(F.col("activity_type") == "Avgang").select(
+    dep = events.where(F.col("activity_type") == "Avgang").select(
         "location_signature",
         F.col("train_ident").alias("departing_train"),
         F.col("advertised_time").alias("departure_time"),
@@ -207,7 +214,9 @@ def delay_episodes(passages: DataFrame, late_above: int = 5, gap_minutes: int =
         "train_ident",
         F.unix_seconds("advertised_time").alias("t"),
     )
-    late = late.withColumn("b", F.floor(F.col("t") / gap))
+    # The late departures are used by several joins below; checkpoint the
+    # narrow subset once instead of recomputing the fact for each.
+    late = cut_lineage(late.withColumn("b", F.floor(F.col("t") / gap)))
     wb = Window.partitionBy("location_signature", "b").orderBy("t", "train_ident")
     late = late.withColumn("_first_in_bucket", F.row_number().over(wb) == 1)
     bucket_max = late.groupBy("location_signature", "b").agg(F.max("t").alias("prev_max")).withColumn("b", F.col("b") + 1)
@@ -230,12 +239,21 @@ def delay_episodes(passages: DataFrame, late_above: int = 5, gap_minutes: int =
     ).drop("_episode")
 
 
-def station_links(passages: DataFrame) -> DataFrame:
-    """Directed links (src, dst): dst is the next distinct station after src in some run."""
+def station_pairs(passages: DataFrame) -> DataFrame:
+    """Distinct (station, previous station in the run) pairs, checkpointed; previous is NULL at a run's start.
+
+    Every station of the fact occurs as ``location_signature``, so nodes and
+    links both come from this one small table and the fact is read once.
+    """
     w = run_window()
     seq = passages.select("location_signature", F.lag("location_signature").over(w).alias("prev"))
+    return cut_lineage(seq.distinct())
+
+
+def station_links(pairs: DataFrame) -> DataFrame:
+    """Directed links (src, dst): dst is the next distinct station after src in some run."""
     return (
-        seq.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("location_signature")))
+        pairs.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("location_signature")))
         .select(F.col("prev").alias("src"), F.col("location_signature").alias("dst"))
         .distinct()
     )
@@ -247,11 +265,12 @@ def station_components(passages: DataFrame, max_iterations: int = 100) -> DataFr
     Iterative min-label propagation over the (small, station-sized) link
     table, with lineage cut each round.
     """
-    links = station_links(passages)
+    pairs = station_pairs(passages)
+    links = station_links(pairs)
     edges = cut_lineage(
         links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
-    nodes = passages.select(F.col("location_signature").alias("node")).distinct()
+    nodes = pairs.select(F.col("location_signature").alias("node")).distinct()
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
         proposed = edges.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
@@ -269,8 +288,9 @@ def station_components(passages: DataFrame, max_iterations: int = 100) -> DataFr
 
 def reachable_stations(passages: DataFrame, start: str = "Srp", max_hops: int = 1000) -> DataFrame:
     """Stations reachable from ``start`` along directed links, with the fewest hops (breadth-first)."""
-    edges = cut_lineage(station_links(passages))
-    seed = passages.where(F.col("location_signature") == start).select("location_signature").limit(1)
+    pairs = station_pairs(passages)
+    edges = cut_lineage(station_links(pairs))
+    seed = pairs.where(F.col("location_signature") == start).select("location_signature").distinct()
     visited = cut_lineage(seed.select(F.col("location_signature"), F.lit(0).cast("bigint").alias("hops")))
     frontier = visited
     hops = 0
