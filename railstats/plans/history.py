@@ -1,10 +1,12 @@
 """Analytics over the landing history: how announcements, stations and the
 source itself changed from poll to poll.
 
-Per-announcement histories hash-partition the keyed landed rows once on the
-business key; the deduplication, the change detection and the winner lookup
-that follow all reuse that partitioning (a key has about a dozen rows, so
-there is no skew). Landed copies share ``(poll_id, element_no)``.
+Per-announcement histories partition the keyed landed rows once on the
+business key, ordered by landing; dropping landed copies (which share
+``(poll_id, element_no)``), change detection and the winner lookup all reuse
+that partitioning and sort (a key has about a dozen rows, so there is no
+skew). Aggregates that copies cannot change read the keyed rows directly and
+combine them partially before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,15 +24,23 @@ KEY = list(ANNOUNCEMENT_KEY)
 ADVERTISED = "advertised_time_at_location"
 
 
+def key_window() -> Window:
+    return Window.partitionBy(*KEY).orderBy(*LANDING_ORDER)
+
+
 def keyed_history(landed: DataFrame, cfg: RailConfig = DEFAULT, stations=None) -> DataFrame:
-    """Keyed landed rows, one per (poll, element), hash-partitioned on the announcement key."""
+    """Keyed landed rows, one per (poll, element), partitioned on the key and ordered by landing.
+
+    Landed copies are adjacent in the key window and dropped by comparing
+    each row's landing position with the previous one; later windows over
+    the same key and order reuse this partitioning and sort.
+    """
     df = keyed_rows(landed, cfg)
     if stations is not None:
         df = df.where(F.col("location_signature").isin(*stations))
-    df = df.repartition(*KEY)
-    return df.groupBy(*KEY, *LANDING_ORDER).agg(
-        *[F.first(c).alias(c) for c in df.columns if c not in KEY and c not in LANDING_ORDER]
-    )
+    w = key_window()
+    copy = (F.lag("poll_id").over(w) == F.col("poll_id")) & (F.lag("element_no").over(w) == F.col("element_no"))
+    return df.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -43,7 +53,7 @@ TRACKED = ("estimated_time_at_location", "time_at_location", "canceled", "track_
 def announcement_change_log(landed: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
     """Per key, the first row and every row whose tracked fields differ from the previous row's."""
     df = keyed_history(landed, cfg)
-    w = Window.partitionBy(*KEY).orderBy(*LANDING_ORDER)
+    w = key_window()
     first = F.lag(F.lit(1)).over(w).isNull()
     differs = None
     for c in TRACKED:
@@ -94,8 +104,11 @@ def estimate_accuracy_by_lead_time(landed: DataFrame, poll_log: DataFrame, cfg:
 
 
 def stale_rescheduled_announcements(landed: DataFrame, poll_log: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
-    """Keys whose winning row is withdrawn ('deleted') or that a later default poll covering them no longer sent ('vanished')."""
-    hist = keyed_history(landed, cfg)
+    """Keys whose winning row is withdrawn ('deleted') or that a later default poll covering them no longer sent ('vanished').
+
+    Copies do not change a maximum, so keyed rows are aggregated directly.
+    """
+    hist = keyed_rows(landed, cfg)
     keys = hist.groupBy(*KEY).agg(
         F.max("poll_id").alias("last_poll_id"),
         F.max_by("deleted", F.struct(*LANDING_ORDER)).alias("_deleted"),
@@ -132,8 +145,12 @@ def stale_rescheduled_announcements(landed: DataFrame, poll_log: DataFrame, cfg:
 
 
 def track_changes(landed: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
-    """Keys whose track differs between the first poll that gave one and the current row."""
-    hist = keyed_history(landed, cfg)
+    """Keys whose track differs between the first poll that gave one and the current row.
+
+    Copies change neither the first, the final nor the distinct tracks, so
+    keyed rows are aggregated directly.
+    """
+    hist = keyed_rows(landed, cfg)
     order = F.struct(*LANDING_ORDER)
     tracked = F.col("track_at_location").isNotNull()
     per_key = hist.groupBy(*KEY).agg(
