@@ -29,6 +29,10 @@ OVER_NETWORK_FACT = (
     "network_trains_per_day",
     "cancellation_rates",
     "hourly_departure_profile",
+    "station_punctuality_ranking",
+    "worst_delays_top10_per_day",
+    "punctuality_rollup",
+    "rolling_7day_punctuality",
 )
 STANDALONE = ("passage_facts", "network_passage_facts", "duplicate_landings", "late_landed_polls")
 
