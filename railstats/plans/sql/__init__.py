@@ -33,6 +33,9 @@ OVER_NETWORK_FACT = (
     "worst_delays_top10_per_day",
     "punctuality_rollup",
     "rolling_7day_punctuality",
+    "train_runs",
+    "delay_gain_between_stops",
+    "dwell_times",
 )
 STANDALONE = ("passage_facts", "network_passage_facts", "duplicate_landings", "late_landed_polls")
 
