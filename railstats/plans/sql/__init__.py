@@ -37,7 +37,15 @@ OVER_NETWORK_FACT = (
     "delay_gain_between_stops",
     "dwell_times",
 )
-STANDALONE = ("passage_facts", "network_passage_facts", "duplicate_landings", "late_landed_polls")
+STANDALONE = (
+    "passage_facts",
+    "network_passage_facts",
+    "duplicate_landings",
+    "late_landed_polls",
+    "track_changes",
+    "operating_day_vs_run_date",
+    "deviation_counts",
+)
 
 
 def sql_text(name: str) -> str:
