@@ -23,6 +23,7 @@ OVER_WATCHED_FACT = (
     "avg_trains_per_day",
     "latest_operating_day",
     "check_accepted_values",
+    "check_station_coverage",
 )
 OVER_NETWORK_FACT = (
     "network_punctuality_by_station_day",
@@ -45,6 +46,8 @@ STANDALONE = (
     "track_changes",
     "operating_day_vs_run_date",
     "deviation_counts",
+    "load_stations",
+    "stage_stations",
 )
 
 
