@@ -37,6 +37,7 @@ OVER_NETWORK_FACT = (
     "train_runs",
     "delay_gain_between_stops",
     "dwell_times",
+    "segment_running_times",
 )
 STANDALONE = (
     "passage_facts",
@@ -48,6 +49,8 @@ STANDALONE = (
     "deviation_counts",
     "load_stations",
     "stage_stations",
+    "quarantine_bad_records",
+    "service_notices",
 )
 
 
