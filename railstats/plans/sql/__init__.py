@@ -51,6 +51,8 @@ STANDALONE = (
     "stage_stations",
     "quarantine_bad_records",
     "service_notices",
+    "estimate_accuracy_by_lead_time",
+    "stale_rescheduled_announcements",
 )
 
 
