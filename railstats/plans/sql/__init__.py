@@ -53,6 +53,8 @@ STANDALONE = (
     "service_notices",
     "estimate_accuracy_by_lead_time",
     "stale_rescheduled_announcements",
+    "poll_coverage_gaps",
+    "station_history",
 )
 
 
