@@ -55,6 +55,7 @@ STANDALONE = (
     "stale_rescheduled_announcements",
     "poll_coverage_gaps",
     "station_history",
+    "scan_stations",
 )
 
 
