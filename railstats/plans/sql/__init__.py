@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Files that read a relation named ``fact`` are completed with the passage-fact
-SQL of the watched stations (or of the network) as a common table expression.
+SQL of the watched stations (or of the network) as a common table expression;
+checks over the published marts also get ``dim`` (train dimension) and
+``summary`` (daily summary).
 """
 
 from __future__ import annotations
@@ -56,8 +58,12 @@ STANDALONE = (
     "poll_coverage_gaps",
     "station_history",
     "scan_stations",
+    "train_dimension",
 )
 
+# Over the three published marts: relations named fact, dim and summary.
+OVER_PUBLISHED_MARTS = ("check_not_null",)
+
 
 def sql_text(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
@@ -69,8 +75,14 @@ def reference_sql(name: str) -> str:
         return f"WITH fact AS ({sql_text('passage_facts')})\n{sql_text(name)}"
     if name in OVER_NETWORK_FACT:
         return f"WITH fact AS ({sql_text('network_passage_facts')})\n{sql_text(name)}"
+    if name in OVER_PUBLISHED_MARTS:
+        return (
+            f"WITH fact AS ({sql_text('passage_facts')}),\n"
+            f"dim AS ({sql_text('train_dimension')}),\n"
+            f"summary AS ({sql_text('daily_passage_summary')})\n{sql_text(name)}"
+        )
     return sql_text(name)
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in OVER_WATCHED_FACT + OVER_NETWORK_FACT + STANDALONE}
+    return {n: reference_sql(n) for n in OVER_WATCHED_FACT + OVER_NETWORK_FACT + STANDALONE + OVER_PUBLISHED_MARTS}
