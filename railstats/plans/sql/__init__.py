@@ -59,6 +59,7 @@ STANDALONE = (
     "station_history",
     "scan_stations",
     "train_dimension",
+    "stage_announcements",
 )
 
 # Over the three published marts: relations named fact, dim and summary.
