@@ -6,11 +6,14 @@ A folder holds ``documents.parquet`` (doc_id, text, lang, source),
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railstats.llm.languages import language_shares, learn_languages
+from railstats.llm.packing import pack_documents
 from railstats.llm.similar_texts import similar_texts
 
 
@@ -20,6 +23,35 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(key: str, folds: int):
+    """Fold of a row by the CRC-32 of its id as text; NULL ids have none."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages of all documents, learned from the labelled ones outside fold 2 of 4."""
+    docs = _table(spark, folder, "documents")
+    model = learn_languages(docs.where(_fold("doc_id", 4) != 2))
+    found = docs.select("doc_id", language_shares(model).alias("found"))
+    return found.select(
+        "doc_id",
+        F.coalesce(_fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        F.col("found.score").alias("score"),
+        F.col("found.languages").alias("languages"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents as sequences of at most 2048 tokens, with a checksum in place of the ids.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents: five-word n-grams, Jaccard similarity of 0.8 or more."""
     found = similar_texts(_table(spark, folder, "documents"))
