@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstats.llm.links import linked_classes, smallest_reachable
 from railstats.llm.shingles import BandHasher, bands_and_rows, shingle_set
 from railstats.operators.graph import connected_components
 from railstats.session import cut_lineage
@@ -85,19 +86,6 @@ def _common_counts(sets: list[np.ndarray], first: int) -> np.ndarray:
     return common
 
 
-def smallest_reachable(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric link matrix: the lowest position that each position reaches."""
-    lowest = np.arange(len(linked))
-    rows, columns = np.nonzero(linked)
-    while True:
-        new = lowest.copy()
-        np.minimum.at(new, rows, lowest[columns])
-        new = new[new]
-        if (new == lowest).all():
-            return lowest
-        lowest = new
-
-
 def _compare(width: int, threshold: float):
     """Compare the texts of one pair of blocks; within one block, all its texts."""
 
@@ -124,7 +112,7 @@ def _compare(width: int, threshold: float):
         found = np.flatnonzero(linked.any(axis=1))
         copies = np.array([r[2] for r in members], np.int64)
         # Positions order nodes within a block only, so any member may stand for the others here.
-        hubs = smallest_reachable(linked)
+        hubs = smallest_reachable(len(linked), *np.nonzero(linked))
         return _linked([members[i][1] for i in found], linked[found] @ copies, [members[hubs[i]][1] for i in found])
 
     return compare
@@ -187,17 +175,7 @@ def similar_texts(
     )
     compared = cut_lineage(compared)
 
-    links = compared.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = connected_components(compared.select(F.col("node").alias("src"), F.col("hub").alias("dst")))
-    members = nodes.select("node", "copies", "least_id", "first").join(linked, "node")
-    classes = members.groupBy("component").agg(F.min("least_id").alias("class_id"), F.min("first").alias("class_first"))
-    of_linked = members.join(classes, "component").join(links, "node").select("node", "class_id", "class_first", "links")
-    of_nodes = nodes.select("node", "copies", "least_id", "first").join(of_linked, "node", "left").select(
-        "node",
-        F.coalesce("class_first", "first").alias("class_first"),
-        F.when(F.col("links").isNull(), F.col("least_id")).otherwise(F.col("class_id")).alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    of_nodes = linked_classes(nodes.select("node", "copies", "least_id", "first"), compared)
     return rows.join(of_nodes, "node", "left").select(
         "id",
         "text_hash",
