@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_MOST_WORDS = 400_000
+_MOST_WORDS = 1_200_000
 # str.split() cuts at these control characters, which tokenizers do not see as white space.
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")
+# A single full stop or comma that ends a word is a unit of its own.
+_WORD_END = re.compile(r"([.,])(?<=[^\W_][.,])(?!\S)")
 
 _encoders: dict[bytes, WordEncoder] = {}
 
@@ -28,13 +30,16 @@ _encoders: dict[bytes, WordEncoder] = {}
 class WordEncoder:
     """Encodes texts by looking up the ids of words met before.
 
-    Right for tokenizers that never join characters across white space and give
-    white space itself no ids. Remembers a bounded number of words.
+    That needs a tokenizer that ignores case, drops white space and never joins
+    letters and punctuation, as a small trial shows at the start; with any other,
+    whole texts are encoded. Remembers a bounded number of words.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._words: dict[str, bytes] = {}
+        whole, *parts = self._ids(["Then, to it.", "then", ",", "to", "it", "."])
+        self._by_word = whole == b"".join(parts)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -42,9 +47,10 @@ class WordEncoder:
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if _CONTROL_SPACES.search(text):
+        # The lower case of a capital sigma depends on its neighbours in Python only.
+        if not self._by_word or "\u03a3" in text or _CONTROL_SPACES.search(text):
             return self._ids([text])[0]
-        words = text.split()
+        words = _WORD_END.sub(r" \1", text.lower()).split()
         new = list(set(words).difference(self._words))
         if new:
             if len(self._words) + len(new) > _MOST_WORDS:
