@@ -50,13 +50,13 @@ def learn_languages(
     """Trigram probabilities of every value of ``lang_col``.
 
     Fits on about ``sample_per_language`` rows of each language, chosen by a hash
-    of ``key_col``. Rows whose text or language is NULL teach nothing. Raises
-    ValueError if no row is left.
+    of ``key_col``. Rows whose text or language is NULL teach nothing;
+    if no row is left, the model has no language and finds none.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), np.empty((1 << _GRAM_BITS, 0), np.float32))
     languages = tuple(sorted(sizes))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / sizes[k]))])
     chosen = F.pmod(F.xxhash64(F.lit("language sample"), key_col), F.lit(1_000_000)) < share[F.col(lang_col)] * 1_000_000
@@ -128,7 +128,7 @@ def language_shares(model: LanguageModel, text_col: str = "text", penalty: float
 
     ``lang`` is the language with the largest share of the text's words (of equal
     shares the first by name), ``score`` that share, ``languages`` the chosen set
-    by falling share. NULL texts and texts without a letter get ``und``, 0 and an
+    by falling share. NULL texts and texts without a letter (all texts, if the model has no language) get ``und``, 0 and an
     empty list. Whole texts are read, however long.
     """
     names = np.array(model.languages)
@@ -149,7 +149,7 @@ def language_shares(model: LanguageModel, text_col: str = "text", penalty: float
                 out[at] = {"lang": found[0]["lang"], "score": found[0]["share"], "languages": found}
 
         for at, text in enumerate(texts):
-            if letters := _letters(text.as_py()):
+            if len(names) and (letters := _letters(text.as_py())):
                 waiting.append((at, letters))
                 size += len(letters)
                 if size >= _CHARS_AT_ONCE:

@@ -121,7 +121,7 @@ def mix_sources(
 ) -> DataFrame:
     """Documents sampled so that tokens reach the target shares of source, language and topic.
 
-    Returns the columns of ``docs`` and ``mix``, a struct of ``topic``,
+    Returns the columns of ``docs`` and ``mix`` (in place of a column of that name), a struct of ``topic``,
     ``tokens`` (words, one at least) and ``probability``. ``targets`` may have the keys
     ``source``, ``lang`` and ``topic``. The choice depends on the id, the text
     and ``seed`` alone, so a repeated run and repeated rows fare alike. NULL
@@ -145,5 +145,5 @@ def mix_sources(
     return (
         described.join(F.broadcast(weights), F.struct("_traits.source", "_traits.lang", "_traits.topic") == F.col("_cell"))
         .where(drawn < F.col("_probability"))
-        .select(*docs.columns, F.struct("_traits.topic", "_traits.tokens", F.col("_probability").alias("probability")).alias("mix"))
+        .select(*[c for c in docs.columns if c != "mix"], F.struct("_traits.topic", "_traits.tokens", F.col("_probability").alias("probability")).alias("mix"))
     )

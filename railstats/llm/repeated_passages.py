@@ -81,7 +81,7 @@ def without_spans(text, spans):
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8, least_unit: int = 3, widest_gap: int = 20
 ) -> DataFrame:
-    """``docs`` without passages that occur earlier, and ``removed``: their ``start`` and ``length`` in the old text.
+    """``docs`` without passages that occur earlier, and ``removed``: their ``start`` and ``length`` in the old text (in place of a column of that name).
 
     Earlier means: in a document with a smaller id, or further up in the same
     one. Units compare without case, punctuation and spacing. Units of fewer than
@@ -102,4 +102,4 @@ def remove_repeats(
     none = F.array().cast("array<struct<start: int, length: int>>")
     joined = docs.join(spans, docs[id_col] == spans["_id"], "left").withColumn("_removed", F.coalesce("_removed", none))
     text = F.when(F.size("_removed") > 0, without_spans(docs[text_col], F.col("_removed"))).otherwise(docs[text_col])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.col("_removed").alias("removed"))
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed"], F.col("_removed").alias("removed"))

@@ -192,10 +192,10 @@ def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     found = similar_texts(docs, id_col, text_col, **options)
     kept = found.where("is_first").groupBy("id", "text_hash").agg(F.max("n_links").alias("n_links"))
-    kept = kept.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "n_links").hint("shuffle_hash")
+    kept = kept.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_links").alias("_links")).hint("shuffle_hash")
     keyed = docs.withColumn("_text_hash", F.xxhash64(text_col))
     joined = keyed.join(kept, keyed[id_col].eqNullSafe(kept["_id"]) & (keyed["_text_hash"] == kept["_hash"]))
-    alone = joined.where("n_links = 0")
+    alone = joined.where("_links = 0")
     # Only rows with copies can be repeated rows.
-    first = joined.where("n_links > 0").dropDuplicates([id_col, "_text_hash"])
+    first = joined.where("_links > 0").dropDuplicates([id_col, "_text_hash"])
     return alone.unionByName(first).select(*docs.columns)

@@ -191,7 +191,7 @@ def learn_toxicity(
     """Learn terms and weights from about ``sample`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1, labels without a text and texts without a label
-    teach nothing. Without both toxic and harmless documents every score is the share of toxic ones.
+    teach nothing. Without any label every score is close to 0.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_toxic"))
     share = min(1.0, sample / max(1, known.count()))
@@ -241,6 +241,8 @@ def learn_toxicity(
 
 def _fit(x: list[list[float]], y: list[int], ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression, constant last, by Newton's method."""
+    if not y:
+        return np.array([0.0] * 5 + [-30.0])
     x = np.column_stack((np.array(x, float).reshape(-1, 5), np.ones(len(x))))
     y = np.array(y, float)
     weights = np.zeros(6)
