@@ -52,14 +52,11 @@ def announcement_child_rows(spark: SparkSession, folder: str, cfg: RailConfig =
     return child_rows(raw.rebuild_raw_announcements(_landed(spark, folder).announcement_polls(), cfg))
 
 
-def load_window_into(lake: Lake, landed: DataFrame, window: LoadWindow | None) -> DataFrame:
-    """Merge the landed rows of ``window`` into ``lake``; returns the rows loaded per table."""
-    return lake.load_announcements(landed, window)
-
-
 def _load(spark: SparkSession, folder: str, window: LoadWindow, cfg: RailConfig) -> DataFrame:
     lake = Lake(spark, fresh_dir(spark, "lake"), cfg)
-    load_window_into(lake, _landed(spark, folder).announcement_polls(), window)
+    lake.load_announcements(_landed(spark, folder).announcement_polls(), window)
+    if lake.raw_announcements() is None:  # the window has no rows
+        return rebuild_raw_announcements(spark, folder, cfg).where("false")
     return raw_output(lake.raw_announcements(), raw.normalize_announcements_columns())
 
 

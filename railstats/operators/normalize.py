@@ -34,15 +34,43 @@ def snake_type(dt: T.DataType) -> T.DataType:
     return dt
 
 
+def conformed_type(present: T.DataType, declared: T.DataType) -> T.DataType:
+    """The declared type, with fields that only the present one has added at the end of their structs."""
+    if isinstance(present, T.ArrayType) and isinstance(declared, T.ArrayType):
+        return T.ArrayType(conformed_type(present.elementType, declared.elementType), True)
+    if isinstance(present, T.StructType) and isinstance(declared, T.StructType):
+        have, known = {f.name: f.dataType for f in present.fields}, set(declared.fieldNames())
+        fields = [T.StructField(f.name, conformed_type(have.get(f.name, f.dataType), f.dataType)) for f in declared.fields]
+        return T.StructType(fields + [T.StructField(f.name, f.dataType) for f in present.fields if f.name not in known])
+    return declared
+
+
+def by_name(c: Column, present: T.DataType, wanted: T.DataType) -> Column:
+    """Cast ``c``, taking the fields of structs by name; a missing field becomes NULL."""
+    if isinstance(present, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        return F.transform(c, lambda x: by_name(x, present.elementType, wanted.elementType)).cast(wanted)
+    if isinstance(present, T.StructType) and isinstance(wanted, T.StructType):
+        have = {f.name: f.dataType for f in present.fields}
+        fields = [
+            (by_name(c[f.name], have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in wanted.fields
+        ]
+        return F.when(c.isNotNull(), F.struct(*fields)).cast(wanted)
+    return c.cast(wanted)
+
+
 def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Cast declared fields to their declared types, add missing ones as typed NULLs, keep the rest."""
+    """Cast declared fields to their declared types, add missing ones as typed NULLs, keep the rest.
+
+    Fields inside structs count by name too, whatever their order.
+    """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols: list[Column] = []
     for f in declared.fields:
         if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif present[f.name] != f.dataType:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(by_name(F.col(f.name), present[f.name], conformed_type(present[f.name], f.dataType)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     known = {f.name for f in declared.fields}

@@ -118,15 +118,22 @@ class Lake:
         return touched, changed_days
 
     def write_children(self, parents: DataFrame) -> None:
-        """Rewrite the child tables for the parents' days: a re-sent parent replaces all its elements."""
+        """Rewrite the child tables for the parents' days: a re-sent parent replaces all its elements.
+
+        A row without keys marks each day as written, so that a day whose arrays
+        are all empty now replaces its earlier elements too.
+        """
+        days = parents.select(DAY).distinct()
         rows = child_rows(parents, ANNOUNCEMENT_KEY, extra=[DAY])
         for name in CHILD_ARRAYS:
             fields = ("location_name", "priority", "order") if name in ("from_location", "to_location") else ("code", "description")
             part = rows.where(F.col("array_name") == name).select(*ANNOUNCEMENT_KEY, "list_idx", *fields, DAY)
-            self.write_days(part, f"raw/train_announcements__{name}")
+            self.write_days(part.unionByName(days, allowMissingColumns=True), f"raw/train_announcements__{name}")
 
     def child_table(self, name: str) -> DataFrame | None:
-        return self.read(f"raw/train_announcements__{name}")
+        """Elements of one array, or None before the first load."""
+        stored = self.read(f"raw/train_announcements__{name}")
+        return None if stored is None else stored.where(F.col("list_idx").isNotNull())
 
     def load_announcements(
         self,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstats.functions.timefn import minutes_between
+from railstats.operators.graph import connected_components
 from railstats.session import cut_lineage
 
 RUN = ["train_ident", "operating_day"]
@@ -259,34 +260,19 @@ def station_links(pairs: DataFrame) -> DataFrame:
     )
 
 
-def station_components(passages: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of stations linked by consecutive stops; labelled by their smallest code.
-
-    Iterative min-label propagation over the (small, station-sized) link
-    table, with lineage cut each round.
-    """
+def station_components(passages: DataFrame) -> DataFrame:
+    """Connected components of stations linked by consecutive stops; labelled by their smallest code."""
     pairs = station_pairs(passages)
-    links = station_links(pairs)
-    edges = cut_lineage(
-        links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
-    nodes = pairs.select(F.col("location_signature").alias("node")).distinct()
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        proposed = edges.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(proposed).groupBy("node").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    stations = pairs.select(F.col("location_signature").alias("node")).distinct()
+    linked = connected_components(station_links(pairs))
+    labels = stations.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("location_signature"), F.col("label").alias("component_id"), "component_size"
     )
 
 
-def reachable_stations(passages: DataFrame, start: str = "Srp", max_hops: int = 1000) -> DataFrame:
+def reachable_stations(passages: DataFrame, start: str = "Srp") -> DataFrame:
     """Stations reachable from ``start`` along directed links, with the fewest hops (breadth-first)."""
     pairs = station_pairs(passages)
     edges = cut_lineage(station_links(pairs))
@@ -294,7 +280,7 @@ def reachable_stations(passages: DataFrame, start: str = "Srp", max_hops: int =
     visited = cut_lineage(seed.select(F.col("location_signature"), F.lit(0).cast("bigint").alias("hops")))
     frontier = visited
     hops = 0
-    while hops < max_hops:
+    while True:
         hops += 1
         nxt = (
             frontier.join(edges, frontier.location_signature == edges.src)

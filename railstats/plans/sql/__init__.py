@@ -15,17 +15,12 @@ _DIR = Path(__file__).resolve().parent
 OVER_WATCHED_FACT = (
     "punctuality_by_day",
     "punctuality_overall",
-    "trains_per_day",
-    "train_counts",
-    "delay_distribution",
-    "departure_board",
     "operating_days",
     "daily_passage_summary",
     "trains_per_day_by_direction",
     "avg_trains_per_day",
     "latest_operating_day",
     "check_accepted_values",
-    "check_station_coverage",
 )
 OVER_NETWORK_FACT = (
     "network_punctuality_by_station_day",
@@ -50,7 +45,6 @@ STANDALONE = (
     "operating_day_vs_run_date",
     "deviation_counts",
     "load_stations",
-    "stage_stations",
     "quarantine_bad_records",
     "service_notices",
     "estimate_accuracy_by_lead_time",

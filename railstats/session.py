@@ -2,12 +2,13 @@
 
 Jobs that write tables (lakes, snapshots, streaming state) put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``, never under a
-machine-local temporary folder. Only when the setting is absent (a local
-session, as in tests) is a private folder created and registered.
+machine-local temporary folder. Only a local session, as in tests, may leave the
+setting out: it gets a private folder. On a cluster its absence is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared work folder of this session, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
     if not root:
+        if not re.fullmatch(r"local(\[[^,\]]+(,\s*\d+)?\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="railstats-")
         spark.conf.set(_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
