@@ -1,42 +0,0 @@
-"""Scalar functions: names, times and passage expressions."""
-
-from railstats.functions.expressions import (
-    delay_bucket,
-    delay_minutes,
-    direction,
-    effective_time,
-    first_element,
-    on_time,
-    point_coordinates,
-    round_metric,
-    train_type,
-)
-from railstats.functions.naming import flat_name, snake_case
-from railstats.functions.timefn import (
-    epoch_minute,
-    hour_start,
-    local_wall_clock,
-    minutes_between,
-    operating_day,
-    parse_instant,
-)
-
-__all__ = [
-    "delay_bucket",
-    "delay_minutes",
-    "direction",
-    "effective_time",
-    "epoch_minute",
-    "first_element",
-    "flat_name",
-    "hour_start",
-    "local_wall_clock",
-    "minutes_between",
-    "on_time",
-    "operating_day",
-    "parse_instant",
-    "point_coordinates",
-    "round_metric",
-    "snake_case",
-    "train_type",
-]

@@ -19,8 +19,8 @@ from railstats.operators.validate import quarantine
 from railstats.plans import raw
 from railstats.plans.lake import Lake, raw_output
 from railstats.session import fresh_dir
+from railstats.sources import responses
 from railstats.sources.landed import LandedTables
-from railstats.sources.responses import scan_stations as explode_station_bodies
 
 
 def _landed(spark: SparkSession, folder: str) -> LandedTables:
@@ -32,19 +32,34 @@ def scan_announcements(spark: SparkSession, folder: str) -> DataFrame:
     return raw.scan_announcements(_landed(spark, folder).announcement_polls())
 
 
+def announcement_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Announcement responses landed as JSON files, one each, and scanned back into normalised rows."""
+    landing = fresh_dir(spark, "responses")
+    responses.land_announcement_bodies(_landed(spark, folder).announcement_responses(), landing)
+    rows = responses.scan_announcement_bodies(responses.read_announcement_bodies(spark, landing))
+    return raw.scan_announcements(rows.drop("response_id"))
+
+
 def scan_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Every station element of every landed station response, all counties."""
-    return explode_station_bodies(_landed(spark, folder).station_responses())
+    return responses.scan_stations(_landed(spark, folder).station_responses())
 
 
 def rebuild_raw_announcements(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
-    """The raw announcements table rebuilt from every landed poll (watched stations)."""
-    return raw.rebuild_raw_announcements(_landed(spark, folder).announcement_polls(), cfg)
+    """The raw announcements table after loading every landed poll into an empty lake (watched stations)."""
+    return _load(spark, folder, None, cfg)
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
-    """Landed rows that cannot be loaded, with the first failing check."""
-    return quarantine(_landed(spark, folder).announcement_polls(), cfg)
+    """The quarantine table written from the landed rows that cannot be loaded, with the first failing check."""
+    lake = Lake(spark, fresh_dir(spark, "lake"), cfg)
+    lake.merge_quarantine(quarantine(_landed(spark, folder).announcement_polls(), cfg))
+    return lake.quarantined()
+
+
+def load_report(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Per landed poll, the rows received, rejected and loaded, and the announcements inserted and replaced."""
+    return raw.load_report(_landed(spark, folder).announcement_polls(), cfg)
 
 
 def announcement_child_rows(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
@@ -52,11 +67,11 @@ def announcement_child_rows(spark: SparkSession, folder: str, cfg: RailConfig =
     return child_rows(raw.rebuild_raw_announcements(_landed(spark, folder).announcement_polls(), cfg))
 
 
-def _load(spark: SparkSession, folder: str, window: LoadWindow, cfg: RailConfig) -> DataFrame:
+def _load(spark: SparkSession, folder: str, window: LoadWindow | None, cfg: RailConfig) -> DataFrame:
     lake = Lake(spark, fresh_dir(spark, "lake"), cfg)
-    lake.load_announcements(_landed(spark, folder).announcement_polls(), window)
-    if lake.raw_announcements() is None:  # the window has no rows
-        return rebuild_raw_announcements(spark, folder, cfg).where("false")
+    landed = _landed(spark, folder).announcement_polls()
+    if not lake.load_announcements(landed, window, cfg.watched_stations).days:
+        return raw.rebuild_raw_announcements(landed, cfg).where("false")
     return raw_output(lake.raw_announcements(), raw.normalize_announcements_columns())
 
 
@@ -98,6 +113,10 @@ def load_all(spark: SparkSession, folder: str, as_of: date = RUN_DATES.as_of, cf
     """Stations and the default announcement window in one run; rows per written raw table."""
     t = _landed(spark, folder)
     lake = Lake(spark, fresh_dir(spark, "lake"), cfg)
-    lake.load_stations(t.station_responses())
-    lake.load_announcements(t.announcement_polls(), resolve_window(as_of, tz=cfg.tz))
-    return lake.raw_table_counts()
+    counts = {
+        "train_stations": lake.load_stations(t.station_responses()),
+        "train_announcements": lake.load_announcements(
+            t.announcement_polls(), resolve_window(as_of, tz=cfg.tz), cfg.watched_stations
+        ).n_rows,
+    }
+    return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")

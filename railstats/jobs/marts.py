@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railstats.config import DEFAULT, RUN_DATES, RailConfig
 from railstats.operators.filters import filter_rich_rows, resolve_window
 from railstats.plans import facts, models, raw
-from railstats.plans.lake import Lake
+from railstats.plans.lake import Lake, read_published
 from railstats.session import fresh_dir
 from railstats.sources.landed import LandedTables
 
@@ -88,7 +88,7 @@ def rebuilt_lake(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT, ma
     polls = t.announcement_polls()
     if max_poll is not None:
         polls = polls.where(F.col("poll_id") < max_poll)
-    lake.load_announcements(polls, None)
+    lake.load_announcements(polls, None, cfg.watched_stations)
     return lake
 
 
@@ -122,12 +122,20 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: date = RUN_DATES.as_o
     t = LandedTables(spark, folder)
     lake = Lake(spark, fresh_dir(spark, "lake"), cfg)
     lake.load_stations(t.station_responses())
-    lake.load_announcements(t.announcement_polls(), resolve_window(as_of, tz=cfg.tz))
+    lake.load_announcements(t.announcement_polls(), resolve_window(as_of, tz=cfg.tz), cfg.watched_stations)
     lake.build_marts()
     lake.write_whole(lake.quality_checks(), "mart/quality_checks")
     return lake.publish_snapshot(lake.path("published"))
 
 
+def scan_published(spark: SparkSession, folder: str, name: str = "passages", cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Publish freshly built marts and open one reader table, ``passages`` or ``daily``, from the copy."""
+    lake = rebuilt_lake(spark, folder, cfg)
+    lake.build_marts()
+    lake.publish_snapshot(lake.path("published"))
+    return read_published(spark, lake.path("published"), name)
+
+
 def incremental_fact_refresh(
     spark: SparkSession, folder: str, from_poll: int = RUN_DATES.incremental_from_poll, cfg: RailConfig = DEFAULT
 ) -> DataFrame:
@@ -135,6 +143,4 @@ def incremental_fact_refresh(
     lake = rebuilt_lake(spark, folder, cfg, max_poll=from_poll)
     lake.build_marts()
     newer = LandedTables(spark, folder).announcement_polls().where(F.col("poll_id") >= from_poll)
-    batch = raw.with_operating_day(raw.load_candidates(newer, cfg.watched_stations, None, cfg), cfg=cfg)
-    _, changed_days = lake.merge_announcements(batch)
-    return lake.build_marts(days=changed_days)
+    return lake.build_marts(lake.load_announcements(newer, None, cfg.watched_stations).changed_days)

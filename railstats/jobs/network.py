@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railstats.config import DEFAULT, RailConfig
-from railstats.jobs.marts import network_passage_facts
+from railstats.jobs.marts import network_passage_facts, train_dimension
 from railstats.plans import network, prediction, runs
+from railstats.plans.raw import network_announcements, rebuild_raw_announcements
 from railstats.sources.landed import LandedTables
 
 
@@ -70,6 +71,18 @@ def train_runs(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> D
     return runs.train_runs(network_passage_facts(spark, folder, cfg))
 
 
+def route_variants(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """The different routes of each train number, with the days it ran them."""
+    return runs.route_variants(network_announcements(LandedTables(spark, folder).announcement_polls(), cfg), cfg)
+
+
+def trains_on_unreported_stretch(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Trains between Lemmeströ and Skurup, where no place reports, with the time window of their passing."""
+    current = rebuild_raw_announcements(LandedTables(spark, folder).announcement_polls(), cfg)
+    eastward, westward = cfg.accepted_directions
+    return runs.trains_between(current, train_dimension(spark, folder, cfg), "Lmm", "Srp", eastward, westward, cfg)
+
+
 def delay_gain_between_stops(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
     """Delay gained or recovered since the previous passage of the run."""
     return runs.delay_gain_between_stops(network_passage_facts(spark, folder, cfg))
@@ -107,7 +120,7 @@ def reachable_stations(spark: SparkSession, folder: str, start: str = "Srp", cfg
 
 def _features(spark: SparkSession, folder: str, cfg: RailConfig) -> DataFrame:
     t = LandedTables(spark, folder)
-    return prediction.passage_features(t.announcement_polls(), network_passage_facts(spark, folder, cfg), t.poll_log(), 2, cfg).cache()
+    return prediction.passage_features(t.announcement_polls(), network_passage_facts(spark, folder, cfg), t.poll_log(), 2, cfg)
 
 
 def delay_prediction_model(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:

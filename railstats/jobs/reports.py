@@ -69,7 +69,7 @@ def _marts(spark: SparkSession, folder: str, cfg: RailConfig):
     t = LandedTables(spark, folder)
     staged = staged_from_landed(t.announcement_polls(), cfg.watched_stations, cfg).cache()
     stations = models.stage_stations(load_stations(t.station_responses(), cfg)).cache()
-    fact = models.passage_facts(staged, stations, None, cfg)
+    fact = models.passage_facts(staged, stations, cfg)
     return staged, stations, fact
 
 

@@ -3,7 +3,7 @@
 The lake keeps arrays nested; child tables (one row per array element with
 its parent key and 0-based position) are derived from the current rows, so a
 parent whose latest poll shortened or emptied an array keeps only its new
-elements. All four arrays are exploded in a single pass over the parents.
+elements.
 """
 
 from __future__ import annotations
@@ -42,13 +42,17 @@ def _tagged(name: str) -> Column:
     return F.transform(F.coalesce(F.col(name), F.array()), to_common)
 
 
-def child_rows(parents: DataFrame, key: Sequence[str] = ANNOUNCEMENT_KEY, extra: Sequence[str] = ()) -> DataFrame:
-    """All child rows of ``parents``: array_name, the key columns, list_idx and element fields.
+def child_rows(
+    parents: DataFrame,
+    key: Sequence[str] = ANNOUNCEMENT_KEY,
+    extra: Sequence[str] = (),
+    arrays: Sequence[str] = CHILD_ARRAYS,
+) -> DataFrame:
+    """Child rows of ``parents``: array_name, the key columns, list_idx and element fields.
 
     NULL and empty arrays give no rows.
     """
-    present = [a for a in CHILD_ARRAYS if a in parents.columns]
-    tagged = F.concat(*[_tagged(a) for a in present])
+    tagged = F.concat(*[_tagged(a) for a in arrays if a in parents.columns])
     exploded = parents.select(*key, *extra, F.explode(tagged).alias("c"))
     return exploded.select(
         F.col("c.array_name").alias("array_name"),
@@ -59,13 +63,14 @@ def child_rows(parents: DataFrame, key: Sequence[str] = ANNOUNCEMENT_KEY, extra:
     )
 
 
-def split_child_tables(parents: DataFrame, key: Sequence[str] = ANNOUNCEMENT_KEY) -> dict[str, DataFrame]:
+def split_child_tables(
+    parents: DataFrame, key: Sequence[str] = ANNOUNCEMENT_KEY, extra: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """The four child tables by name ``train_announcements__<array>``, each with only its own fields."""
-    rows = child_rows(parents, key)
     out = {}
     for a in CHILD_ARRAYS:
         fields = ("location_name", "priority", "order") if a in LOCATION_ARRAYS else ("code", "description")
-        out[f"train_announcements__{a}"] = rows.where(F.col("array_name") == a).select(*key, "list_idx", *fields)
+        out[f"train_announcements__{a}"] = child_rows(parents, key, extra, [a]).select(*key, "list_idx", *fields, *extra)
     return out
 
 

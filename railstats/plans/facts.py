@@ -55,4 +55,4 @@ def facts_from_landed(
     ``stations`` selects the watched stations; ``None`` builds the fact for the whole network.
     """
     staged = staged_from_landed(landed, stations, cfg)
-    return passage_facts(staged, stage_stations(load_stations(responses, cfg)), None, cfg)
+    return passage_facts(staged, stage_stations(load_stations(responses, cfg)), cfg)

@@ -269,3 +269,21 @@ def station_history(stations: DataFrame) -> DataFrame:
         F.lead("valid_from_poll").over(Window.partitionBy("location_signature").orderBy("valid_from_poll")).alias("valid_to_poll"),
         *STATION_TRACKED,
     )
+
+
+def track_change_notices(landed: DataFrame, poll_log: DataFrame, minutes: int = 60, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Per station and day, departures whose track changed within ``minutes`` before they were due, and those changes.
+
+    Landed copies repeat their track, so they are no change.
+    """
+    rows = keyed_rows(landed, cfg).where((F.col("activity_type") == "Avgang") & F.col("track_at_location").isNotNull())
+    before = F.lag("track_at_location").over(key_window())
+    changes = rows.select(*KEY, "poll_id", (before != F.col("track_at_location")).alias("changed")).where("changed")
+    notice = F.unix_micros(ADVERTISED) - F.unix_micros("requested_at")
+    late = changes.join(broadcast_checked(poll_log.select("poll_id", "requested_at")), "poll_id").where(
+        notice.between(0, minutes * 60_000_000)
+    )
+    per_departure = late.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_departure.groupBy("location_signature", operating_day(F.col(ADVERTISED), cfg.tz).alias("operating_day")).agg(
+        F.count(F.lit(1)).alias("n_departures"), F.sum("n").alias("n_changes")
+    )

@@ -4,26 +4,33 @@ Raw announcements, their child tables and the marts are partitioned by
 operating day. A load reads only the days its rows fall on, merges, and
 rewrites only those days (dynamic partition overwrite); the merged rows are
 checkpointed first, because they are computed from the very files being
-replaced. Small unpartitioned tables (stations, quarantine) are rewritten
-whole the same way. One writer at a time is assumed.
+replaced. The small stations table is rewritten whole the same way; rejected
+rows are appended. One writer at a time is assumed.
+
+Lists of operating days are held by the Spark driver: there is one entry per
+calendar day, however many rows a day has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from railstats.config import DEFAULT, RailConfig
-from railstats.operators.children import CHILD_ARRAYS, child_rows
+from railstats.operators.children import CHILD_ARRAYS, split_child_tables
 from railstats.operators.filters import LoadWindow
 from railstats.operators.upsert import align_columns, latest_by_key
 from railstats.operators.validate import quarantine
 from railstats.plans.models import (
+    DIMENSION_COLUMNS,
     FACT_COLUMNS,
+    SUMMARY_COLUMNS,
     daily_passage_summary,
     passage_facts,
     stage_announcements,
@@ -47,6 +54,18 @@ SUMMARY = "mart/agg_passages_daily"
 PUBLISHED = ("fct_train_passages", "agg_passages_daily", "dim_trains", "stg_train_stations")
 
 
+class Merge(NamedTuple):
+    """What a merge did: the days its rows fall on, those it changed, and the announcements it put there."""
+
+    days: list[date]
+    changed_days: list[date]
+    n_rows: int
+
+
+def distinct_days(df: DataFrame) -> list[date]:
+    return sorted(r[0] for r in df.select(DAY).distinct().collect())
+
+
 @dataclass
 class Lake:
     """Tables of one lake root (any Hadoop file system path)."""
@@ -58,21 +77,37 @@ class Lake:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def read(self, table: str) -> DataFrame | None:
-        """The stored table, or None when it has never been written."""
+    def read(self, table: str, grows: bool = False) -> DataFrame | None:
+        """The stored table, or None when it has never been written.
+
+        Set ``grows`` for tables whose files may differ in columns: their
+        schemas are merged, which reads the footer of every file.
+        """
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+            return self.spark.read.option("mergeSchema", grows).parquet(self.path(table))
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
             raise
 
-    def write_days(self, df: DataFrame, table: str) -> None:
-        """Rewrite only the operating-day partitions present in ``df``.
+    def read_days(self, table: str, required: str) -> DataFrame | None:
+        """A table written by :meth:`write_days` with ``days``, without the rows that only mark a day."""
+        stored = self.read(table)
+        return None if stored is None else stored.where(F.col(required).isNotNull())
+
+    def write_days(self, df: DataFrame, table: str, days: Sequence[date] = ()) -> None:
+        """Rewrite only the operating-day partitions present in ``df``, and those of ``days``.
+
+        Overwriting replaces a partition only if there are rows for it. So each
+        of ``days`` gets a row with nothing but its day, which clears a day
+        that has no rows left; :meth:`read_days` leaves these rows out.
 
         ``REBALANCE`` on the day lets adaptive execution split a large day
         into advisory-sized tasks (and files) instead of one task per day.
         """
+        if days:
+            marks = self.spark.createDataFrame([(d,) for d in days], f"{DAY} date")
+            df = df.unionByName(marks, allowMissingColumns=True)
         (
             df.hint("rebalance", DAY)
             .write.mode("overwrite")
@@ -87,77 +122,60 @@ class Lake:
     # ---- raw announcements -------------------------------------------------
 
     def raw_announcements(self) -> DataFrame | None:
-        return self.read(RAW_ANNOUNCEMENTS)
+        return self.read(RAW_ANNOUNCEMENTS, grows=True)
 
-    def merge_announcements(self, batch: DataFrame, window: LoadWindow | None = None) -> tuple[DataFrame, DataFrame]:
-        """Merge normalised rows into the raw table; return (rows of the touched days, changed days).
+    def merge_announcements(self, batch: DataFrame) -> Merge:
+        """Merge normalised rows, which carry ``operating_day``, into the raw table and its child tables.
 
-        ``batch`` must carry ``operating_day``. A stored row is replaced only by
-        a newer row of its key; a replayed row (same poll and position) is no
-        change. Only the days the batch falls on are read and rewritten.
+        A stored row is replaced only by a newer row of its key; a replayed row
+        (same poll and position) is no change. Only the days the batch falls on
+        are read, and only changed ones rewritten. Child tables are rewritten
+        for all days of the batch: if a run failed after the raw table was
+        written, its repetition finds no change there but still completes them.
         """
-        batch = batch.withColumn(_SRC, F.lit(1))
+        days = distinct_days(batch)
+        if not days:
+            return Merge([], [], 0)
+        rows = batch.withColumn(_SRC, F.lit(1))
         stored = self.raw_announcements()
-        if stored is None:
-            merged = latest_by_key(batch, ANNOUNCEMENT_KEY)
-        else:
-            if window is not None:
-                d1, d2 = window.days
-                stored = stored.where(F.col(DAY).between(F.lit(d1), F.lit(d2)))
-            else:
-                stored = stored.join(batch.select(DAY).distinct(), DAY, "left_semi")
-            stored = stored.withColumn(_SRC, F.lit(0))
-            union = stored.unionByName(batch, allowMissingColumns=True)
-            merged = _latest_prefer_stored(union)
-        merged = cut_lineage(merged)
-        changed_days = merged.where(F.col(_SRC) == 1).select(DAY).distinct()
-        touched = merged.join(changed_days, DAY, "left_semi").drop(_SRC)
-        order = list(ANNOUNCEMENT_KEY) + [c for c in touched.columns if c not in ANNOUNCEMENT_KEY]
-        self.write_days(touched.select(*order), RAW_ANNOUNCEMENTS)
-        self.write_children(touched)
-        return touched, changed_days
-
-    def write_children(self, parents: DataFrame) -> None:
-        """Rewrite the child tables for the parents' days: a re-sent parent replaces all its elements.
-
-        A row without keys marks each day as written, so that a day whose arrays
-        are all empty now replaces its earlier elements too.
-        """
-        days = parents.select(DAY).distinct()
-        rows = child_rows(parents, ANNOUNCEMENT_KEY, extra=[DAY])
-        for name in CHILD_ARRAYS:
-            fields = ("location_name", "priority", "order") if name in ("from_location", "to_location") else ("code", "description")
-            part = rows.where(F.col("array_name") == name).select(*ANNOUNCEMENT_KEY, "list_idx", *fields, DAY)
-            self.write_days(part.unionByName(days, allowMissingColumns=True), f"raw/train_announcements__{name}")
+        if stored is not None:
+            rows = stored.where(F.col(DAY).isin(days)).withColumn(_SRC, F.lit(0)).unionByName(rows, allowMissingColumns=True)
+        merged = cut_lineage(_latest_prefer_stored(rows))
+        changes = merged.where(F.col(_SRC) == 1).groupBy(DAY).count().collect()
+        changed_days = sorted(r[DAY] for r in changes)
+        merged = merged.drop(_SRC)
+        if changed_days:
+            self.write_days(align_columns(merged.where(F.col(DAY).isin(changed_days)), ANNOUNCEMENT_KEY), RAW_ANNOUNCEMENTS)
+        for name, rows in split_child_tables(merged, extra=[DAY]).items():
+            self.write_days(rows, f"raw/{name}", days)
+        return Merge(days, changed_days, sum(r["count"] for r in changes))
 
     def child_table(self, name: str) -> DataFrame | None:
         """Elements of one array, or None before the first load."""
-        stored = self.read(f"raw/train_announcements__{name}")
-        return None if stored is None else stored.where(F.col("list_idx").isNotNull())
+        return self.read_days(f"raw/train_announcements__{name}", "list_idx")
 
     def load_announcements(
         self,
         landed: DataFrame,
         window: LoadWindow | None,
-        stations: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """Validate, normalise, filter and merge landed rows; returns (table_name, n_rows) loaded.
+        stations: Sequence[str] | None = DEFAULT.watched_stations,
+    ) -> Merge:
+        """Validate, normalise, filter and merge landed rows (all stations when None).
 
         Failing rows go to the quarantine table instead of the lake.
         """
-        stations = self.cfg.watched_stations if stations is None else stations
         self.merge_quarantine(quarantine(landed, self.cfg))
-        batch = with_operating_day(load_candidates(landed, stations, window, self.cfg), cfg=self.cfg)
-        touched, _ = self.merge_announcements(batch, window)
-        return self.spark.createDataFrame(
-            [("train_announcements", touched.count())], "table_name string, n_rows bigint"
-        )
+        return self.merge_announcements(with_operating_day(load_candidates(landed, stations, window, self.cfg), cfg=self.cfg))
 
     def merge_quarantine(self, rejected: DataFrame) -> None:
+        """Append the rejected rows that are not stored yet."""
         stored = self.read(QUARANTINE)
-        merged = rejected if stored is None else stored.unionByName(rejected)
-        merged = cut_lineage(merged.dropDuplicates(list(LANDING_ORDER)))
-        self.write_whole(merged, QUARANTINE)
+        if stored is not None:
+            rejected = rejected.join(stored.select(*LANDING_ORDER), list(LANDING_ORDER), "left_anti")
+        rejected.write.mode("append").parquet(self.path(QUARANTINE))
+
+    def quarantined(self) -> DataFrame:
+        return self.read(QUARANTINE)
 
     # ---- stations ---------------------------------------------------------
 
@@ -172,18 +190,9 @@ class Lake:
         self.write_whole(merged, RAW_STATIONS)
         return merged
 
-    def load_stations(self, responses: DataFrame) -> DataFrame:
-        merged = self.merge_stations(station_candidates(responses, self.cfg))
-        return self.spark.createDataFrame([("train_stations", merged.count())], "table_name string, n_rows bigint")
-
-    def raw_table_counts(self) -> DataFrame:
-        """Rows per written raw table, counted from the stored files."""
-        counts = [
-            (name, table.count())
-            for name, table in (("train_announcements", self.raw_announcements()), ("train_stations", self.raw_stations()))
-            if table is not None
-        ]
-        return self.spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    def load_stations(self, responses: DataFrame) -> int:
+        """Upsert the configured county's stations; returns the rows of the table after it."""
+        return self.merge_stations(station_candidates(responses, self.cfg)).count()
 
     # ---- marts ------------------------------------------------------------
 
@@ -194,29 +203,23 @@ class Lake:
     def staged_stations(self) -> DataFrame:
         return stage_stations(self.raw_stations())
 
-    def build_marts(self, days: DataFrame | None = None) -> DataFrame:
+    def build_marts(self, days: Sequence[date] | None = None) -> DataFrame:
         """Rebuild dimension, fact and summary from the raw tables; returns the stored fact.
 
-        With ``days`` (a one-column DataFrame of operating days) only those
-        days of the dimension and fact are recomputed and rewritten; the
-        summary is then rebuilt from the stored fact.
+        With ``days`` only those operating days are recomputed and rewritten.
         """
-        staged = self.staged_announcements()
-        if days is not None:
-            staged = staged.join(days, DAY, "left_semi")
+        staged, stations = self.staged_announcements(), self.staged_stations()
         staged.createOrReplaceTempView("stg_train_announcements")
-        stations = self.staged_stations()
         stations.createOrReplaceTempView("stg_train_stations")
-        dim = train_dimension(staged, self.cfg)
-        fact = passage_facts(staged, stations, None, self.cfg)
         if days is None:
-            self.write_whole_days(dim, DIM)
-            self.write_whole_days(fact, FACT)
-        else:
-            self.write_days(dim, DIM)
-            self.write_days(fact, FACT)
-        stored_fact = self.read(FACT)
-        self.write_whole(daily_passage_summary(stored_fact, self.cfg), SUMMARY)
+            self.write_whole_days(train_dimension(staged, self.cfg), DIM)
+            self.write_whole_days(passage_facts(staged, stations, self.cfg), FACT)
+            self.write_whole_days(daily_passage_summary(self.fact(), self.cfg), SUMMARY)
+        elif days:
+            staged = staged.where(F.col(DAY).isin(list(days)))
+            self.write_days(train_dimension(staged, self.cfg), DIM, days)
+            self.write_days(passage_facts(staged, stations, self.cfg), FACT)
+            self.write_days(daily_passage_summary(self.fact().where(F.col(DAY).isin(list(days))), self.cfg), SUMMARY)
         return self.fact()
 
     def write_whole_days(self, df: DataFrame, table: str) -> None:
@@ -227,10 +230,10 @@ class Lake:
         return self.read(FACT).select(*FACT_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        return self.read(DIM)
+        return self.read_days(DIM, "train_ident").select(*DIMENSION_COLUMNS)
 
     def summary(self) -> DataFrame:
-        return self.read(SUMMARY)
+        return self.read(SUMMARY).select(*SUMMARY_COLUMNS)
 
     def quality_checks(self) -> DataFrame:
         return quality_checks(self.fact(), self.dimension(), self.summary(), self.staged_stations(), self.cfg)
@@ -253,17 +256,20 @@ class Lake:
         return self.spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
-def scan_published(spark: SparkSession, out: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read a published table: ``passages`` (the fact) or ``daily`` (the summary)."""
     tables = {"passages": "fct_train_passages", "daily": "agg_passages_daily"}
     return spark.read.parquet(f"{out.rstrip('/')}/{tables.get(name, name)}")
 
 
 def _latest_prefer_stored(union: DataFrame) -> DataFrame:
-    """Per key the newest row; on an exact replay the stored copy wins, so it is not counted as a change."""
-    w = Window.partitionBy(*ANNOUNCEMENT_KEY).orderBy(
-        F.col("poll_id").desc(), F.col("element_no").desc(), F.col(_SRC).asc()
-    )
+    """Per key the newest row; on an exact replay the stored copy wins, so it is not counted as a change.
+
+    Rows read from response files carry the file's ``response_id``: of an element
+    that landed in several files, the highest counts.
+    """
+    order = [F.col(c).desc() for c in (*LANDING_ORDER, "response_id") if c in union.columns]
+    w = Window.partitionBy(*ANNOUNCEMENT_KEY).orderBy(*order, F.col(_SRC).asc())
     return union.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

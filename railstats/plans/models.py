@@ -165,26 +165,18 @@ def _dimension_over_group(staged: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_joined(staged: DataFrame, trains: DataFrame) -> DataFrame:
-    dim = trains.select("train_ident", "operating_day", "train_type", "operator", "product_name")
-    base = staged.drop("operator", "product_name")
-    return base.join(dim, ["train_ident", "operating_day"], "left")
-
-
 def passage_facts(
     staged: DataFrame,
     stations: DataFrame,
-    trains: DataFrame | None = None,
     cfg: RailConfig = DEFAULT,
 ) -> DataFrame:
     """The passage fact: one row per staged row with names, train type, direction, effective time and delay.
 
     Train type, operator and product come from the train dimension of the
-    row's (train, operating day), NULL without one. ``trains`` is the stored
-    dimension; when omitted the same values are computed in place.
+    row's (train, operating day), NULL without one; the same values are
+    computed in place, so the stored dimension need not be joined.
     """
-    df = with_day(staged, cfg)
-    df = _dimension_over_group(df) if trains is None else _dimension_joined(df, trains)
+    df = _dimension_over_group(with_day(staged, cfg))
     names = broadcast_checked(stations.select("location_signature", "station_name"), cfg.broadcast_row_limit)
     df = lookup_many(
         df,

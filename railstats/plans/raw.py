@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstats.config import DEFAULT, RailConfig
-from railstats.functions.timefn import operating_day
+from railstats.functions.timefn import operating_day, parse_instant
 from railstats.operators.filters import LoadWindow, apply_window, filter_county, filter_stations
 from railstats.operators.normalize import normalize_announcements
 from railstats.operators.upsert import latest_by_key
-from railstats.operators.validate import loadable
+from railstats.operators.validate import loadable, rejection_reason
 from railstats.functions.naming import snake_case
 from railstats.schemas import ANNOUNCEMENT_FIELDS, ANNOUNCEMENT_KEY, LANDING_ORDER
 from railstats.sources.responses import scan_stations
@@ -84,6 +84,41 @@ def network_announcements(landed: DataFrame, cfg: RailConfig = DEFAULT) -> DataF
     return current_announcements(landed, None, None, cfg)
 
 
+def load_report(landed: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """What each poll did to the raw table of the watched stations, as if merged one by one by poll id.
+
+    Landed copies count once. The running total goes over one row per poll.
+    """
+    watched = F.coalesce(F.col("LocationSignature").isin(*cfg.watched_stations), F.lit(False))
+    rows = landed.select(
+        *LANDING_ORDER,
+        watched.alias("watched"),
+        (watched & rejection_reason(cfg).isNull()).alias("loaded"),
+        "AdvertisedTrainIdent",
+        "LocationSignature",
+        "ActivityType",
+        parse_instant(F.col("AdvertisedTimeAtLocation")).alias("advertised"),
+    ).dropDuplicates(list(LANDING_ORDER))
+    key = ["AdvertisedTrainIdent", "LocationSignature", "ActivityType", "advertised"]
+    received = rows.groupBy("poll_id").agg(
+        F.count_if("watched").alias("n_received"), F.count_if("loaded").alias("n_loaded")
+    )
+    sent = rows.where("loaded").select("poll_id", *key).distinct()
+    is_first = F.min("poll_id").over(Window.partitionBy(*key)) == F.col("poll_id")
+    merged = sent.select("poll_id", is_first.alias("is_first")).groupBy("poll_id").agg(
+        F.count_if("is_first").alias("n_inserted"), F.count_if(~F.col("is_first")).alias("n_replaced")
+    )
+    return received.join(merged, "poll_id", "left").na.fill(0).select(
+        "poll_id",
+        "n_received",
+        (F.col("n_received") - F.col("n_loaded")).alias("n_rejected"),
+        "n_loaded",
+        "n_inserted",
+        "n_replaced",
+        F.sum("n_inserted").over(Window.orderBy("poll_id")).alias("n_total"),
+    )
+
+
 STATION_COLUMNS = (
     "location_signature",
     "advertised_location_name",

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railstats.functions.timefn import minutes_between
+from railstats.config import DEFAULT, RailConfig
+from railstats.functions.timefn import epoch_minute, minutes_between, operating_day
 from railstats.operators.graph import connected_components
 from railstats.session import cut_lineage
 
@@ -151,15 +152,13 @@ def segment_running_times(passages: DataFrame) -> DataFrame:
 def missed_connections(passages: DataFrame, min_transfer: int = 2, max_transfer: int = 10) -> DataFrame:
     """Planned transfers (arrival, then another train's departure 2-10 minutes later) that actual or estimated times broke.
 
-    A range join made an equi-join: departures are bucketed by
-    ``max_transfer``-minute slot and each arrival looks up the (at most two)
-    slots its transfer window touches, then the exact window is applied.
+    A range join made an equi-join: each arrival looks up the departures of
+    every minute within its transfer window, so only real transfers meet.
     """
-    width = max_transfer * 60
     # Both sides of the self-join read one narrow, checkpointed projection,
     # so the fact is computed once however it was built.
     events = cut_lineage(
-        passages.where(F.col("activity_type").isin("Ankomst", "Avgang")).select(
+        passages.where(F.col("activity_type").isin("Ankomst", "Avgang") & F.col("effective_time").isNotNull()).select(
             "location_signature", "train_ident", "activity_type", "advertised_time", "effective_time"
         )
     )
@@ -168,33 +167,29 @@ def missed_connections(passages: DataFrame, min_transfer: int = 2, max_transfer:
         F.col("train_ident").alias("arriving_train"),
         F.col("advertised_time").alias("arrival_time"),
         F.col("effective_time").alias("a_eff"),
+        F.explode(F.sequence(F.lit(min_transfer), F.lit(max_transfer))).alias("wait"),
     )
-    lo = F.unix_seconds("arrival_time") + min_transfer * 60
-    hi = F.unix_seconds("arrival_time") + max_transfer * 60
-    arr = arr.withColumn("slot", F.explode(F.sequence(F.floor(lo / width), F.floor(hi / width))))
+    arr = arr.withColumn("minute", epoch_minute(F.col("arrival_time")) + F.col("wait"))
     dep = events.where(F.col("activity_type") == "Avgang").select(
         "location_signature",
         F.col("train_ident").alias("departing_train"),
         F.col("advertised_time").alias("departure_time"),
         F.col("effective_time").alias("d_eff"),
-        F.floor(F.unix_seconds("advertised_time") / width).alias("slot"),
+        epoch_minute(F.col("advertised_time")).alias("minute"),
     )
-    pairs = arr.join(dep, ["location_signature", "slot"]).where(F.col("arriving_train") != F.col("departing_train"))
-    planned = minutes_between(F.col("arrival_time"), F.col("departure_time"))
     gap = F.unix_seconds("d_eff") - F.unix_seconds("a_eff")
-    return pairs.where(
-        planned.between(min_transfer, max_transfer)
-        & F.col("a_eff").isNotNull()
-        & F.col("d_eff").isNotNull()
-        & (gap < min_transfer * 60)
-    ).select(
-        "location_signature",
-        "arriving_train",
-        "arrival_time",
-        "departing_train",
-        "departure_time",
-        planned.alias("planned_transfer_min"),
-        F.floor(gap / 60).cast("bigint").alias("actual_transfer_min"),
+    return (
+        arr.join(dep, ["location_signature", "minute"])
+        .where((F.col("arriving_train") != F.col("departing_train")) & (gap < min_transfer * 60))
+        .select(
+            "location_signature",
+            "arriving_train",
+            "arrival_time",
+            "departing_train",
+            "departure_time",
+            F.col("wait").cast("bigint").alias("planned_transfer_min"),
+            F.floor(gap / 60).cast("bigint").alias("actual_transfer_min"),
+        )
     )
 
 
@@ -294,3 +289,66 @@ def reachable_stations(passages: DataFrame, start: str = "Srp") -> DataFrame:
         visited = cut_lineage(visited.unionByName(nxt))
         frontier = nxt
     return visited
+
+
+def running(current: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Current announcements that are neither withdrawn nor cancelled, with the columns that place them in a run."""
+    off = F.coalesce(F.col("deleted"), F.lit(False)) | F.coalesce(F.col("canceled"), F.lit(False))
+    advertised = F.col("advertised_time_at_location")
+    return current.where(~off).select(
+        F.col("advertised_train_ident").alias("train_ident"),
+        operating_day(advertised, cfg.tz).alias("operating_day"),
+        "location_signature",
+        "activity_type",
+        advertised.alias("advertised_time"),
+        F.coalesce("time_at_location", "estimated_time_at_location", advertised).alias("best_time"),
+    )
+
+
+def route_variants(current: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Per train, each sequence of stations it served and the days it did; the most frequent one is the usual."""
+    rows = running(current, cfg)
+    stops = F.transform(F.array_sort(F.collect_list(run_order(rows))), lambda x: x["location_signature"])
+    routes = rows.groupBy(*RUN).agg(stops.alias("s")).select(
+        *RUN, F.filter("s", lambda x, i: (i == 0) | (x != F.get("s", i - 1))).alias("stations")
+    )
+    variants = routes.groupBy("train_ident", "stations").agg(
+        F.min("operating_day").alias("first_day"),
+        F.max("operating_day").alias("last_day"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+    usual_first = Window.partitionBy("train_ident").orderBy(F.desc("n_days"), "first_day")
+    return variants.select(
+        "train_ident", "first_day", "last_day", "n_days", "stations", (F.row_number().over(usual_first) == 1).alias("is_usual")
+    )
+
+
+def trains_between(
+    current: DataFrame, trains: DataFrame, west: str, east: str, eastward: str, westward: str, cfg: RailConfig = DEFAULT
+) -> DataFrame:
+    """Trains that passed the stretch between two stations, which itself reports nothing.
+
+    The window runs from the latest time at the station a train comes from to
+    the earliest at the other. ``trains`` is the train dimension.
+    """
+
+    def at(station: str, name: str):
+        return F.when(F.col("location_signature") == station, F.col(name))
+
+    seen = running(current, cfg).where(F.col("location_signature").isin(west, east)).groupBy(*RUN).agg(
+        *[
+            f(at(station, name)).alias(f"{side}_{label}")
+            for side, station in (("west", west), ("east", east))
+            for f, name, label in ((F.min, "advertised_time", "due"), (F.min, "best_time", "first"), (F.max, "best_time", "last"))
+        ]
+    )
+    from_west = F.col("west_due") <= F.col("east_due")
+    passed = seen.where(F.col("west_due").isNotNull() & F.col("east_due").isNotNull()).select(
+        *RUN,
+        F.when(from_west, eastward).otherwise(westward).alias("direction"),
+        F.when(from_west, F.col("west_last")).otherwise(F.col("east_last")).alias("window_start"),
+        F.when(from_west, F.col("east_first")).otherwise(F.col("west_first")).alias("window_end"),
+    )
+    return passed.join(trains.select(*RUN, "train_type"), RUN, "left").select(
+        *RUN, "direction", "train_type", "window_start", "window_end"
+    )

@@ -121,6 +121,15 @@ LANDED_STATION_RESPONSE = T.StructType(
     [T.StructField("poll_id", T.LongType()), T.StructField("body", T.StringType())]
 )
 
+LANDED_ANNOUNCEMENT_RESPONSE = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("first_element_no", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 POLL_LOG = T.StructType(
     [
         T.StructField("poll_id", T.LongType()),

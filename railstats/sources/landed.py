@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railstats.operators.normalize import conform
-from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_STATION_RESPONSE, POLL_LOG
+from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_ANNOUNCEMENT_RESPONSE, LANDED_STATION_RESPONSE, POLL_LOG
 
 
 def read_announcement_polls(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +35,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 class LandedTables:
-    """The three landed tables of one folder, read on demand."""
+    """The landed tables of one folder, read on demand."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,6 +44,10 @@ class LandedTables:
     def announcement_polls(self) -> DataFrame:
         return read_announcement_polls(self.spark, table_path(self.folder, "announcement_polls"))
 
+    def announcement_responses(self) -> DataFrame:
+        """Landed announcement response bodies, one row per response file."""
+        return conform(self.spark.read.parquet(table_path(self.folder, "announcement_responses")), LANDED_ANNOUNCEMENT_RESPONSE)
+
     def station_responses(self) -> DataFrame:
         return read_station_responses(self.spark, table_path(self.folder, "station_responses"))
 

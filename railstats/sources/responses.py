@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railstats.functions.naming import flat_name
 from railstats.functions.timefn import parse_instant
-from railstats.schemas import ANNOUNCEMENT_FIELDS, ANNOUNCEMENT_RESPONSE, STATION_RESPONSE
+from railstats.operators.normalize import conformed_type
+from railstats.schemas import ANNOUNCEMENT_FIELDS, ANNOUNCEMENT_RESPONSE, STATION_RESPONSE, response_envelope
 
 
 def _elements(envelope: Column, object_type: str) -> Column:
@@ -52,6 +54,64 @@ def scan_stations(responses: DataFrame) -> DataFrame:
     )
 
 
+def storable_type(found: T.DataType) -> T.DataType | None:
+    """The column type for values found in JSON: fractions become doubles; None if there is no value to store."""
+    if isinstance(found, T.NullType):
+        return None
+    if isinstance(found, T.DecimalType):
+        return T.DoubleType()
+    if isinstance(found, T.ArrayType):
+        element = storable_type(found.elementType)
+        return element and T.ArrayType(element)
+    if isinstance(found, T.StructType):
+        fields = [(f.name, storable_type(f.dataType)) for f in found.fields]
+        return T.StructType([T.StructField(n, t) for n, t in fields if t is not None]) if any(t for _, t in fields) else None
+    # Values of several types under one name are kept as their text.
+    return T.StringType() if isinstance(found, T.VariantType) else found
+
+
+def announcement_fields(bodies: DataFrame) -> T.StructType:
+    """The declared announcement fields, followed by all others that elements of ``bodies`` carry, at any depth."""
+    elements = F.try_variant_get(F.try_parse_json("body"), "$.RESPONSE.RESULT[0].TrainAnnouncement", "variant")
+    ddl = bodies.agg(F.schema_of_variant_agg(elements)).first()[0]
+    found = storable_type(T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<")))
+    if not isinstance(found, T.ArrayType) or not isinstance(found.elementType, T.StructType):
+        return ANNOUNCEMENT_FIELDS
+    return conformed_type(found.elementType, ANNOUNCEMENT_FIELDS)
+
+
+def scan_announcement_bodies(responses: DataFrame, fields: T.StructType = ANNOUNCEMENT_FIELDS) -> DataFrame:
+    """Landed response bodies to landed announcement rows, with ``fields`` under their source names.
+
+    A long response is landed in several files; ``first_element_no`` is the
+    position of a file's first element in it. ``response_id`` is kept.
+    """
+    parsed = responses.select(
+        "response_id", "poll_id", "first_element_no", F.from_json("body", response_envelope("TrainAnnouncement", fields)).alias("r")
+    )
+    rows = explode_envelope(parsed, F.col("r"), "TrainAnnouncement", ["response_id", "poll_id", "first_element_no"])
+    return rows.select(
+        "response_id",
+        "poll_id",
+        (F.col("first_element_no") + F.col("element_no")).alias("element_no"),
+        *[F.col("e").getField(f.name).alias(f.name) for f in fields.fields],
+    )
+
+
+def land_announcement_bodies(responses: DataFrame, path: str) -> None:
+    """Write each response body as a file of its own; its folder names tell the poll and position."""
+    responses.select("response_id", "poll_id", "first_element_no", "body").write.partitionBy(
+        "poll_id", "first_element_no", "response_id"
+    ).text(path)
+
+
+def read_announcement_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """The bodies that :func:`land_announcement_bodies` wrote, one row per file."""
+    ids = ("response_id", "poll_id", "first_element_no")
+    files = spark.read.text(path, wholetext=True)
+    return files.select(*[F.col(c).cast("bigint").alias(c) for c in ids], F.col("value").alias("body"))
+
+
 def _poll_id_from_file(name: Column) -> Column:
     """The poll id is the file name's leading digits (``202603290410000.json``)."""
     return F.regexp_extract(name, r"(\d+)[^/]*$", 1).try_cast("bigint")

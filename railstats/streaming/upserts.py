@@ -18,7 +18,8 @@ is set: corrections may arrive days later and must still apply.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railstats.config import DEFAULT, RailConfig
 from railstats.functions.timefn import hour_start
-from railstats.operators.validate import quarantine
 from railstats.plans.lake import DAY, Lake
 from railstats.plans.models import punctuality_aggs, stage_announcements
 from railstats.functions.expressions import delay_minutes, effective_time
-from railstats.plans.raw import load_candidates, station_candidates, with_operating_day
-from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_STATION_RESPONSE
+from railstats.plans.raw import station_candidates
+from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_ANNOUNCEMENT_RESPONSE, LANDED_STATION_RESPONSE
+from railstats.sources.responses import announcement_fields, scan_announcement_bodies
 
 PUNCTUALITY = "mart/stream_punctuality_by_day"
 DEPARTURES = "mart/stream_departures_per_hour"
@@ -63,29 +64,49 @@ def stream_upsert(
     checkpoint: str,
     stations: Sequence[str] | None = DEFAULT.watched_stations,
     max_files_per_trigger: int | None = None,
-    on_changed_days=None,
+    refresh: Callable[[Lake, Sequence[date]], None] | None = None,
 ) -> StreamingQuery:
     """Apply newly landed announcement files to ``lake``'s raw table; optionally refresh derived tables.
 
-    ``on_changed_days(lake, days)`` is called after each batch with the
-    operating days whose rows changed, so derived tables can be recomputed
-    for those days only.
+    ``refresh(lake, days)`` is called after each batch with the operating days
+    its rows fall on, changed or not: a batch repeated after a failure may find
+    its rows stored already, but not yet what derives from them.
     """
-    cfg = lake.cfg
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        lake.merge_quarantine(quarantine(batch, cfg))
-        rows = with_operating_day(load_candidates(batch, stations, None, cfg), cfg=cfg)
-        _, changed = lake.merge_announcements(rows)
-        if on_changed_days is not None:
-            on_changed_days(lake, changed)
+        days = lake.load_announcements(batch, None, stations).days
+        if refresh is not None and days:
+            refresh(lake, days)
 
     return _run(landed_announcement_stream(spark, landing, max_files_per_trigger), apply, checkpoint)
 
 
-def refresh_punctuality(lake: Lake, days: DataFrame) -> None:
-    """Recompute per-station punctuality for the changed days from the raw table and rewrite those days."""
-    staged = stage_announcements(lake.raw_announcements().join(days, DAY, "left_semi"))
+def stream_responses(
+    spark: SparkSession,
+    landing: str,
+    lake: Lake,
+    checkpoint: str,
+    stations: Sequence[str] | None = DEFAULT.watched_stations,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Apply newly landed JSON responses to ``lake``'s raw table, with every field that they carry.
+
+    The fields are found anew in each batch, so one that the source adds
+    becomes a column (or a member of its array's elements) when it first comes.
+    """
+    reader = spark.readStream.schema(LANDED_ANNOUNCEMENT_RESPONSE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        lake.load_announcements(scan_announcement_bodies(batch, announcement_fields(batch)), None, stations)
+
+    return _run(reader.parquet(landing), apply, checkpoint)
+
+
+def refresh_punctuality(lake: Lake, days: Sequence[date]) -> None:
+    """Recompute per-station punctuality for ``days`` from the raw table and rewrite those days."""
+    staged = stage_announcements(lake.raw_announcements().where(F.col(DAY).isin(list(days))))
     eff = effective_time(F.col("actual_time"), F.col("estimated_time"))
     passages = staged.withColumn("delay_minutes", delay_minutes(F.col("advertised_time"), eff))
     metrics = passages.groupBy("location_signature", DAY).agg(
@@ -94,14 +115,14 @@ def refresh_punctuality(lake: Lake, days: DataFrame) -> None:
     lake.write_days(metrics, PUNCTUALITY)
 
 
-def refresh_departures(lake: Lake, days: DataFrame) -> None:
-    """Recompute live scheduled departures per station and hour for the changed days."""
-    raw = lake.raw_announcements().join(days, DAY, "left_semi")
+def refresh_departures(lake: Lake, days: Sequence[date]) -> None:
+    """Recompute live scheduled departures per station and hour for ``days``, which may have none left."""
+    raw = lake.raw_announcements().where(F.col(DAY).isin(list(days)))
     live = raw.where((F.col("activity_type") == "Avgang") & ~F.coalesce(F.col("deleted"), F.lit(False)))
     counts = live.groupBy(
         "location_signature", hour_start(F.col("advertised_time_at_location")).alias("hour_start"), DAY
     ).agg(F.count(F.lit(1)).alias("n_departures"))
-    lake.write_days(counts, DEPARTURES)
+    lake.write_days(counts, DEPARTURES, days)
 
 
 def stream_punctuality(spark: SparkSession, landing: str, lake: Lake, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -133,4 +154,4 @@ def punctuality_table(lake: Lake) -> DataFrame:
 
 
 def departures_table(lake: Lake) -> DataFrame:
-    return lake.read(DEPARTURES).select("location_signature", "hour_start", "n_departures")
+    return lake.read_days(DEPARTURES, "location_signature").select("location_signature", "hour_start", "n_departures")
