@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from railstats.plans.lake import DIM, Lake
+from railstats.jobs import ingest
+from railstats.plans.lake import DIM, Lake, read_published
 from railstats.streaming import upserts
 from tests.builders import announcement, landed, loc, responses, station, station_body
 
@@ -107,3 +108,28 @@ def test_rejected_rows_are_stored_once(spark, lake):
         lake.load_announcements(rows, None)
     assert [(r.element_no, r.reason) for r in lake.quarantined().collect()] == [(0, "missing train")]
     assert lake.raw_announcements().where(F.col("advertised_train_ident") == " ").count() == 0
+
+
+def test_readers_see_the_snapshot_until_the_next_one(spark, lake, tmp_path):
+    out = str(tmp_path / "published")
+    lake.load_stations(responses(spark, [(1, station_body([station("Srp", "Skurup")]))]))
+    for poll, train in ((1, "7"), (2, "8")):
+        lake.load_announcements(landed(spark, [announcement(poll, 0, train, "Srp", "Avgang", DUE, Operator="Östtåg")]), None)
+        lake.build_marts()
+        if poll == 2:
+            assert [r.train_ident for r in read_published(spark, out, "passages").collect()] == ["7"]
+        assert {r.table_name: r.n_rows for r in lake.publish_snapshot(out).collect()} == {
+            "fct_train_passages": poll, "agg_passages_daily": 1, "dim_trains": poll, "stg_train_stations": 1,
+        }
+    for name, source in (("passages", lake.fact()), ("daily", lake.summary())):
+        copy = read_published(spark, out, name)
+        assert copy.schema.simpleString() == source.schema.simpleString()
+        assert sorted(map(str, copy.collect())) == sorted(map(str, source.collect()))
+
+
+def test_load_all_reports_the_rows_of_both_tables(spark, sample):
+    found = {r.table_name: r.n_rows for r in ingest.load_all(spark, sample).collect()}
+    assert found == {
+        "train_stations": ingest.load_stations(spark, sample).count(),
+        "train_announcements": ingest.load_announcements(spark, sample).count(),
+    }
