@@ -9,7 +9,8 @@ at another line without touching code.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 # Station codes (signatures) watched by the default loads: Svedala, Skurup, Lemmeströ.
 WATCHED_STATIONS = ("Sea", "Srp", "Lmm")
@@ -46,8 +47,8 @@ class RailConfig:
     accepted_activities: tuple[str, ...] = ACCEPTED_ACTIVITIES
     delay_buckets: tuple = field(default=DELAY_BUCKETS)
     delay_bucket_overflow: str = DELAY_BUCKET_OVERFLOW
-    # Largest dimension (in rows) that is shipped to every executor for a join.
-    broadcast_row_limit: int = 2_000_000
+    # Largest dimension (in bytes, written as JSON) that is shipped to every executor for a join.
+    broadcast_byte_limit: int = 200_000_000
 
     @property
     def accepted_directions(self) -> tuple[str, ...]:
@@ -73,6 +74,7 @@ class RunDates:
     # Polls with a lower id form the lake's earlier state in an incremental refresh.
     incremental_from_poll: int = 202604010000000
     board_day: str = "2026-03-29"
+    journey_start: datetime = datetime(2026, 3, 30, 7, tzinfo=ZoneInfo("Europe/Stockholm"))
 
 
 RUN_DATES = RunDates()

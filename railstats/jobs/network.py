@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from railstats.config import DEFAULT, RailConfig
+from railstats.config import DEFAULT, RUN_DATES, RailConfig
 from railstats.jobs.marts import network_passage_facts, train_dimension
-from railstats.plans import network, prediction, runs
+from railstats.plans import journeys, network, prediction, runs
 from railstats.plans.raw import network_announcements, rebuild_raw_announcements
 from railstats.sources.landed import LandedTables
 
@@ -118,6 +120,14 @@ def reachable_stations(spark: SparkSession, folder: str, start: str = "Srp", cfg
     return runs.reachable_stations(network_passage_facts(spark, folder, cfg), start)
 
 
+def earliest_arrival_matrix(
+    spark: SparkSession, folder: str, start: datetime = RUN_DATES.journey_start, cfg: RailConfig = DEFAULT
+) -> DataFrame:
+    """Earliest arrival from every station to every other for travellers who start at ``start``."""
+    current = network_announcements(LandedTables(spark, folder).announcement_polls(), cfg)
+    return journeys.earliest_arrivals(current, start, cfg=cfg)
+
+
 def _features(spark: SparkSession, folder: str, cfg: RailConfig) -> DataFrame:
     t = LandedTables(spark, folder)
     return prediction.passage_features(t.announcement_polls(), network_passage_facts(spark, folder, cfg), t.poll_log(), 2, cfg)

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railstats.config import DEFAULT
+from railstats.session import cut_lineage
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT.broadcast_row_limit) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
+def broadcast_checked(df: DataFrame, max_bytes: int = DEFAULT.broadcast_byte_limit) -> DataFrame:
+    """``df`` with a broadcast hint if its rows take at most ``max_bytes`` as JSON, else without.
 
-    The dimension is cached first so the count and the join read it once.
-    Beyond the limit the join falls back to a shuffle join chosen by Spark.
+    The dimension is checkpointed first, so measuring and joining compute it
+    once. Beyond the limit Spark chooses a shuffle join.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df = cut_lineage(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def unmatched_keys(keys: DataFrame, dimension: DataFrame, on: str, dim_column: str | None = None) -> DataFrame:

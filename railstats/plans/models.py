@@ -177,7 +177,7 @@ def passage_facts(
     computed in place, so the stored dimension need not be joined.
     """
     df = _dimension_over_group(with_day(staged, cfg))
-    names = broadcast_checked(stations.select("location_signature", "station_name"), cfg.broadcast_row_limit)
+    names = broadcast_checked(stations.select("location_signature", "station_name"), cfg.broadcast_byte_limit)
     df = lookup_many(
         df,
         names,
