@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railstats.config import DEFAULT
-from railstats.session import cut_lineage
 
 
 def broadcast_checked(df: DataFrame, max_bytes: int = DEFAULT.broadcast_byte_limit) -> DataFrame:
     """``df`` with a broadcast hint if its rows take at most ``max_bytes`` as JSON, else without.
 
-    The dimension is checkpointed first, so measuring and joining compute it
-    once. Beyond the limit Spark chooses a shuffle join.
+    Measuring computes the dimension once more, which leaves no cache to release.
+    Beyond the limit Spark chooses a shuffle join.
     """
-    df = cut_lineage(df)
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(df) if size <= max_bytes else df
 
