@@ -1,10 +1,10 @@
-"""Removal of passages that documents share, by hashing their sentences.
+"""Removal of lines and passages that documents share, by hashing them.
 
-A text's units are its lines, cut further at the ends of sentences, because
-shared passages often start or end inside a line. Units are normalised and
-hashed; of equal units anywhere in the corpus the earliest stays. Repeated units
-next to each other form a run, and runs of enough words are cut out. Offsets of
-what was cut refer to the original text.
+Each line is hashed as a whole, and of equal lines anywhere in the corpus the
+earliest stays. Lines are also cut at the ends of sentences, because shared
+passages often start or end inside a line. Repeated units next to each other form
+a run, and runs of enough words are cut out too. Texts are normalised before
+hashing. Offsets of what was cut refer to the original text.
 """
 
 from __future__ import annotations
@@ -16,57 +16,93 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNIT = re.compile(r"[^\n.!?]+[.!?]*")
+_LINE = re.compile(r"[^\n]+")
+_SENTENCE = re.compile(r"[^.!?]+[.!?]*")
 _NOT_WORD = re.compile(r"\W+")
+# Keeps the hashes of whole lines apart from those of sentences.
+_OF_LINE = 0x5BD1E995
+# Characters between repeated units of one run.
+_WIDEST_GAP = 20
 
 
-def _units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, hash) of each unit that has a word."""
-    found = []
-    for m in _UNIT.finditer(text):
-        words = _NOT_WORD.sub(" ", m[0].lower()).strip()
-        if words:
-            start = m.start() + len(m[0]) - len(m[0].lstrip())
-            key = int.from_bytes(blake2b(words.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-            found.append((start, m.end(), words.count(" ") + 1, key))
+def _key(words: str) -> int:
+    return int.from_bytes(blake2b(words.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _units(text: str) -> list[tuple[int, int, int, int, int, int]]:
+    """(start, end, words, number, sentences, hash) of each sentence that has a word, and of each line that isn't blank.
+
+    Sentences are numbered through the text. A line has the number of its first
+    one and how many it has; for a sentence that count is 0. A line without a word
+    counts as one sentence, and its characters are hashed.
+    """
+    found, number = [], 0
+    for line in _LINE.finditer(text):
+        plain = line[0].lstrip()
+        if not plain:
+            continue
+        start, parts = line.end() - len(plain), []
+        for m in _SENTENCE.finditer(line[0]):
+            words = _NOT_WORD.sub(" ", m[0].lower()).strip()
+            if words:
+                key = _key(words)
+                at = line.start() + m.start() + len(m[0]) - len(m[0].lstrip())
+                found.append((at, line.start() + m.end(), words.count(" ") + 1, number + len(parts), 0, key))
+                parts.append(words)
+        if len(parts) != 1:
+            key = _key(" ".join(parts) or plain.rstrip())
+        found.append((start, line.end(), sum(p.count(" ") + 1 for p in parts), number, max(1, len(parts)), key ^ _OF_LINE))
+        number += max(1, len(parts))
     return found
 
 
-def _hashed_units(docs: DataFrame, id_col: str, text_col: str, least_unit: int) -> DataFrame:
+def _hashed_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                units = [(i, *u) for i, t in enumerate(part.column(1)) for u in _units(t.as_py() or "") if u[2] >= least_unit]
+                units = [(i, *u) for i, t in enumerate(part.column(1)) for u in _units(t.as_py() or "")]
                 if units:
-                    rows, starts, ends, words, keys = zip(*units, strict=True)
+                    rows, *numbers, keys = zip(*units, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), *(pa.array(c, pa.int32()) for c in (starts, ends, words)), pa.array(keys)],
-                        ["id", "start", "end", "words", "key"],
+                        [part.column(0).take(pa.array(rows)), *(pa.array(c, pa.int32()) for c in numbers), pa.array(keys, pa.int64())],
+                        ["id", "start", "end", "words", "number", "sentences", "key"],
                     )
 
     id_type = docs.schema[id_col].dataType.simpleString()
     known = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col)
-    return known.mapInArrow(cut, f"id {id_type}, start int, end int, words int, key long")
-
-
-def _runs(least_words: int, widest_gap: int):
-    """Join repeated units that lie close together; keep runs of at least ``least_words`` words."""
+    return known.mapInArrow(cut, f"id {id_type}, start int, end int, words int, number int, sentences int, key long")
+
+
+def _cut_out(units: list[dict], least_words: int, least_unit: int) -> list[tuple[int, int]]:
+    """(start, end) of what goes: runs of at least ``least_words`` words, and of shorter runs the whole lines."""
+    runs: list[list[tuple[int, int, int, bool]]] = []
+    after = -1
+    # A line comes before its own sentences, which it covers.
+    for number, sentences, start, end, words in sorted({(u["number"], -u["sentences"], u["start"], u["end"], u["words"]) for u in units}):
+        if number < after:
+            continue
+        if not runs or start - runs[-1][-1][1] > _WIDEST_GAP:
+            runs.append([])
+        runs[-1].append((start, end, words, sentences < 0))
+        after = number + max(1, -sentences)
+    out: list[tuple[int, int]] = []
+    for run in runs:
+        telling = [i for i, (_, _, words, line) in enumerate(run) if line or words >= least_unit]
+        run = run[telling[0] : telling[-1] + 1] if telling else []
+        if sum(words for _, _, words, _ in run) >= least_words:
+            out.append((run[0][0], run[-1][1]))
+        else:
+            out += [(start, end) for start, end, _, line in run if line]
+    return out
+
+
+def _runs(least_words: int, least_unit: int):
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
     @F.arrow_udf("array<struct<start int, length int>>")
     def runs(units: pa.Array) -> pa.Array:
-        out = []
-        for row in units:
-            joined: list[list[int]] = []
-            for start, end, words in sorted({(u["start"], u["end"], u["words"]) for u in row.as_py()}):
-                if joined and start - joined[-1][1] <= widest_gap:
-                    joined[-1][1] = end
-                    joined[-1][2] += words
-                else:
-                    joined.append([start, end, words])
-            out.append([{"start": s, "length": e - s} for s, e, w in joined if w >= least_words])
-        return pa.array(out, kind)
+        return pa.array([[{"start": s, "length": e - s} for s, e in _cut_out(row.as_py(), least_words, least_unit)] for row in units], kind)
 
     return runs
 
@@ -78,27 +114,26 @@ def without_spans(text, spans):
     return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substr(text, a + 1, b - a)), "")
 
 
-def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8, least_unit: int = 3, widest_gap: int = 20
-) -> DataFrame:
-    """``docs`` without passages that occur earlier, and ``removed``: their ``start`` and ``length`` in the old text (in place of a column of that name).
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 8, least_unit: int = 3) -> DataFrame:
+    """``docs`` without lines and passages that occur earlier, and ``removed``: their ``start`` and ``length`` in the old text (in place of a column of that name).
 
     Earlier means: in a document with a smaller id, or further up in the same
-    one. Units compare without case, punctuation and spacing. Units of fewer than
-    ``least_unit`` words are too common to tell anything, but go along with a run
-    on both sides of them (``widest_gap`` characters apart at most). A run of
-    fewer than ``least_words`` words stays.
+    one. Texts compare without case, punctuation and spacing. A line that occurs
+    earlier as a whole line goes, however short. Sentences of other lines go where
+    a run of repeated ones has ``least_words`` words or more. In it, sentences of
+    fewer than ``least_unit`` words are too common to tell anything, and go only
+    between longer ones.
 
     All rows stay; a text may end up empty. NULL texts stay NULL. Rows with a
     NULL id are kept whole and not compared. Rows that repeat an id count as one
     document, whose copies are treated alike.
     """
-    units = _hashed_units(docs, id_col, text_col, least_unit)
+    units = _hashed_units(docs, id_col, text_col)
     first = units.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = units.join(first.select("key", "first"), "key").where(F.struct("id", "start") != F.col("first"))
     # A document's own units are no more than its text.
-    spans = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "end", "words")).alias("units"))
-    spans = spans.select(F.col("id").alias("_id"), _runs(least_words, widest_gap)("units").alias("_removed")).hint("shuffle_hash")
+    spans = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "end", "words", "number", "sentences")).alias("units"))
+    spans = spans.select(F.col("id").alias("_id"), _runs(least_words, least_unit)("units").alias("_removed")).hint("shuffle_hash")
     none = F.array().cast("array<struct<start: int, length: int>>")
     joined = docs.join(spans, docs[id_col] == spans["_id"], "left").withColumn("_removed", F.coalesce("_removed", none))
     text = F.when(F.size("_removed") > 0, without_spans(docs[text_col], F.col("_removed"))).otherwise(docs[text_col])

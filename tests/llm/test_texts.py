@@ -174,7 +174,16 @@ def test_repeated_passages_go_and_offsets_fit(spark):
     assert rows[1].text == texts[0][1] and rows[1].removed == []
     assert rows[2].text == " And other things follow here."
     assert [texts[1][1][s.start : s.start + s.length] for s in rows[2].removed] == [shared]
-    assert (rows[3].text, rows[4].text, rows[5].text, rows[None].text) == (None, "", "End.", shared)
+    assert (rows[3].text, rows[4].text, rows[5].text, rows[None].text) == (None, "", "", shared)
+
+
+def test_repeated_lines_go_however_short(spark):
+    texts = [(1, "Home\nOwn words of one.\n* * *"), (2, "Own words of two.\nHOME!\n* * *\n\nhome"), (3, "At home. Own words of three.\nHome"), (4, "Home. Own words of four.")]
+    rows = {r.doc_id: r for r in remove_repeats(table(spark, texts)).collect()}
+    assert rows[1].text == texts[0][1]
+    assert rows[2].text.split() == "Own words of two.".split()
+    assert rows[3].text == "At home. Own words of three.\n"
+    assert rows[4].text == texts[3][1]
 
 
 def test_preferences_share_the_common_turns(spark):
