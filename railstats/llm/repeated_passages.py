@@ -21,8 +21,6 @@ _SENTENCE = re.compile(r"[^.!?]+[.!?]*")
 _NOT_WORD = re.compile(r"\W+")
 # Keeps the hashes of whole lines apart from those of sentences.
 _OF_LINE = 0x5BD1E995
-# Characters between repeated units of one run.
-_WIDEST_GAP = 20
 
 
 def _key(words: str) -> int:
@@ -82,7 +80,7 @@ def _cut_out(units: list[dict], least_words: int, least_unit: int) -> list[tuple
     for number, sentences, start, end, words in sorted({(u["number"], -u["sentences"], u["start"], u["end"], u["words"]) for u in units}):
         if number < after:
             continue
-        if not runs or start - runs[-1][-1][1] > _WIDEST_GAP:
+        if number != after:
             runs.append([])
         runs[-1].append((start, end, words, sentences < 0))
         after = number + max(1, -sentences)
@@ -122,7 +120,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     earlier as a whole line goes, however short. Sentences of other lines go where
     a run of repeated ones has ``least_words`` words or more. In it, sentences of
     fewer than ``least_unit`` words are too common to tell anything, and go only
-    between longer ones.
+    between longer ones. Text that occurs nowhere else ends a run and stays.
 
     All rows stay; a text may end up empty. NULL texts stay NULL. Rows with a
     NULL id are kept whole and not compared. Rows that repeat an id count as one

@@ -186,6 +186,13 @@ def test_repeated_lines_go_however_short(spark):
     assert rows[4].text == texts[3][1]
 
 
+def test_text_of_its_own_between_repeated_passages_stays(spark):
+    # Made-up order forms.
+    form = "Thank you for your order in our shop. Price {} euros. Please keep this number for all of your questions."
+    rows = {r.doc_id: r.text for r in remove_repeats(table(spark, [(1, form.format("ten")), (2, form.format("nine"))])).collect()}
+    assert rows == {1: form.format("ten"), 2: " Price nine euros. "}
+
+
 def test_preferences_share_the_common_turns(spark):
     # Made-up chat turns.
     turns = [(1, True, 0, "user", "hi"), (1, True, 1, "assistant", "good"), (1, False, 0, "user", "hi"), (1, False, 1, "assistant", None),
