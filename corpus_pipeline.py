@@ -37,8 +37,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled towards more even shares of sources, languages and topics."""
-    return mix_sources(docs).select(*docs.columns)
+    """Documents with 80 % of all tokens, sampled towards more even shares of sources, languages and topics."""
+    return mix_sources(docs, keep=0.8).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "trial
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents kept to bring sources, languages and topics closer to equal shares, with their probabilities."""
-    return mix_sources(_table(spark, folder, "documents")).select("doc_id", "source", "lang", "n_chars", "mix.*")
+    """Documents with 80 % of all tokens, kept to bring sources, languages and topics closer to equal shares, with their probabilities."""
+    return mix_sources(_table(spark, folder, "documents"), keep=0.8).select("doc_id", "source", "lang", "n_chars", "mix.*")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

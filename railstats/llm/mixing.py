@@ -3,13 +3,14 @@
 Tokens are summed per combination of source, language and topic. Iterative
 proportional fitting then scales these sums until each source, language and
 topic has its target share. The scale of a combination is the weight of its
-documents; a document is kept with a probability in proportion to it. The
-combination with the highest weight is kept whole, so no document is repeated.
+documents; a document is kept with a probability in proportion to it, at most 1,
+so no document is repeated. What combinations of few tokens lack for their weight,
+others make up, so rare values don't decide how much of the rest stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -66,20 +67,49 @@ def tempered(shares: np.ndarray, exponent: float) -> np.ndarray:
     return raised / raised.sum()
 
 
+def sampling_scale(above: Callable[[float], tuple[float, float]], keep: float | None, missing: float = 0.01) -> float:
+    """Factor that turns wanted shares per token into probabilities, which are then cut to 1.
+
+    ``above`` gives the tokens and the wanted share of all combinations that want
+    more than so much per token. With ``keep``, that share of all tokens is kept, or
+    all that are wanted. Without it, as many as leave out at most the share
+    ``missing`` of the wanted mixture.
+    """
+    tokens, wanted = above(-1.0)
+    if keep is None:
+        level = 0.0
+        while True:
+            full, share = above(level)
+            higher = (share - missing * wanted) / full if full else level
+            if higher <= level * (1 + 1e-9):
+                return 1 / level
+            level = higher
+    scale, full, share = 0.0, 0.0, 0.0
+    while wanted - share > 1e-12 * wanted:
+        higher = (keep * tokens - full) / (wanted - share)
+        if higher <= scale * (1 + 1e-9):
+            return scale
+        scale = higher
+        full, share = above(1 / scale)
+    return 1e300
+
+
 def mixture_weights(
     docs: DataFrame,
     by: Sequence[str],
     tokens: str,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     exponent: float = 0.9,
+    keep: float | None = None,
     most_cells: int = 1_000_000,
 ) -> DataFrame:
     """One row per combination of the columns ``by``: its ``tokens`` and the ``probability`` to keep a document.
 
     ``targets`` gives wanted shares per column and value; values it leaves out
     get nothing. Columns without targets aim at their own shares raised to
-    ``exponent``. Only sums come to the driver, at most ``most_cells`` of them:
-    beyond that it raises ValueError.
+    ``exponent``. ``keep`` is the share of tokens to keep; see ``sampling_scale``.
+    Only sums come to the driver, at most ``most_cells`` of them: beyond that it
+    raises ValueError.
     """
     spark = docs.sparkSession
     cells = docs.groupBy(*by).agg(F.sum(tokens).alias("tokens")).where("tokens > 0").limit(most_cells + 1).toPandas()
@@ -104,8 +134,13 @@ def mixture_weights(
             wanted.append(shares / shares.sum())
         else:
             wanted.append(tempered(own / own.sum(), exponent))
-    weight = rake(sums, wanted)[codes] / sums[codes]
-    cells["probability"] = weight / weight.max()
+    fitted, tokens_of = rake(sums, wanted)[codes], sums[codes]
+
+    def above(level: float) -> tuple[float, float]:
+        more = fitted > level * tokens_of
+        return float(tokens_of[more].sum()), float(fitted[more].sum())
+
+    cells["probability"] = np.minimum(1.0, sampling_scale(above, keep) * fitted / tokens_of)
     return spark.createDataFrame(cells.astype({"tokens": "int64"}), schema)
 
 
@@ -113,6 +148,7 @@ def mix_sources(
     docs: DataFrame,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     exponent: float = 0.9,
+    keep: float | None = None,
     seed: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -123,7 +159,8 @@ def mix_sources(
 
     Returns the columns of ``docs`` and ``mix`` (in place of a column of that name), a struct of ``topic``,
     ``tokens`` (words, one at least) and ``probability``. ``targets`` may have the keys
-    ``source``, ``lang`` and ``topic``. The choice depends on the id, the text
+    ``source``, ``lang`` and ``topic``. ``keep`` is the share of all tokens to keep;
+    without it the targets decide, but for 1 % of the mixture. The choice depends on the id, the text
     and ``seed`` alone, so a repeated run and repeated rows fare alike. NULL
     sources and languages count as a value named ``(none)``; NULL and empty texts
     as one token.
@@ -138,7 +175,7 @@ def mix_sources(
             (F.length(text) - F.length(F.translate(text, " \n", "")) + 1).cast("long").alias("tokens"),
         ).alias("_traits"),
     )
-    weights = mixture_weights(described.select("_traits.*"), ["source", "lang", "topic"], "tokens", targets, exponent)
+    weights = mixture_weights(described.select("_traits.*"), ["source", "lang", "topic"], "tokens", targets, exponent, keep)
     weights = weights.select(F.struct("source", "lang", "topic").alias("_cell"), F.col("probability").alias("_probability"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 30)) / float(1 << 30)
     # One row per combination, of which mixture_weights lets through a bounded number.

@@ -97,6 +97,12 @@ def test_mixture_moves_sources_to_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_stray_source_leaves_the_mixture_alone(spark):
+    docs = spark.range(20_001).selectExpr("id doc_id", "'one two three' text", "'en' lang", "if(id = 0, 'stray', 'big') source")
+    assert mix_sources(docs).count() > 19_000
+    assert abs(mix_sources(docs, keep=0.8).count() - 16_000) < 300
+
+
 def test_pieces_are_powers_of_two_and_hold_every_id(spark, odd_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
