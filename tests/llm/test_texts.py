@@ -77,6 +77,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [r.text for r in rows[2:]] == ["4111111111111112 2023-02-30 v4.0. 3.", None, ""]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts.
+    texts = [(1, "BE68 5390 0754 7034 BIC GEBABEBB"), (2, "BE68539007547034 EUR 12"), (3, "AT61 1904 3002 3457 3201 BIC X")]
+    new = {r.doc_id: r.text for r in pseudonymise(table(spark, texts), "k").collect()}
+    assert new[1].endswith(" BIC GEBABEBB") and new[2].endswith(" EUR 12") and new[3].endswith(" BIC X")
+    assert new[1][:19].replace(" ", "") == new[2][:16] != "BE68539007547034"
+    assert new[3][:24] != texts[2][1][:24]
+
+
 def test_pseudonyms_never_collide(spark):
     days = spark.range(2000).select(F.date_add(F.lit("2001-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     assert pseudonymise(days, "k").distinct().count() == 2000
