@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railstats.session import cut_lineage
+
 NO_VALUE = "(none)"
 
 # Words that tell a topic; each word belongs to one.
@@ -94,6 +96,51 @@ def sampling_scale(above: Callable[[float], tuple[float, float]], keep: float |
     return 1e300
 
 
+def _weights_of_many(
+    cells: DataFrame,
+    by: Sequence[str],
+    targets: Mapping[str, Mapping[str, float]] | None,
+    exponent: float,
+    keep: float | None,
+    rounds: int = 1000,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """The probabilities of ``mixture_weights`` with the sums kept in Spark tables, for any number of them."""
+    cells = cut_lineage(cells.withColumn("_fitted", F.col("tokens").cast("double")))
+    wanted = {}
+    for c in by:
+        own = cells.groupBy(c).agg(F.sum("_fitted").alias("_own"))
+        if targets and c in targets:
+            given = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in targets[c].items()], f"`{c}` string, _share double")
+            own = own.join(given, c, "left").select(c, F.coalesce("_share", F.lit(0.0)).alias("_share"))
+        else:
+            own = own.select(c, F.pow("_own", F.lit(exponent)).alias("_share"))
+        own = cut_lineage(own)
+        total = own.agg(F.sum("_share")).first()[0]
+        if not total > 0:
+            raise ValueError(f"no target for any value of {c}")
+        wanted[c] = own.withColumn("_share", F.col("_share") / total)
+    before = float("inf")
+    for _ in range(rounds):
+        off = 0.0
+        for c in by:
+            now = cut_lineage(cells.groupBy(c).agg(F.sum("_fitted").alias("_now")).join(wanted[c], c))
+            off = max(off, now.agg(F.max(F.abs(F.col("_now") - F.col("_share")))).first()[0])
+            scale = now.select(c, F.when(F.col("_now") > 0, F.col("_share") / F.col("_now")).otherwise(0.0).alias("_scale"))
+            cells = cut_lineage(cells.join(scale, c).withColumn("_fitted", F.col("_fitted") * F.col("_scale")).drop("_scale"))
+        # Targets that can't be met together stay off by the same amount.
+        if off < tolerance or abs(before - off) < tolerance:
+            break
+        before = off
+
+    def above(level: float) -> tuple[float, float]:
+        found = cells.where(F.col("_fitted") > level * F.col("tokens")).agg(F.sum("tokens"), F.sum("_fitted")).first()
+        return float(found[0] or 0), float(found[1] or 0)
+
+    probability = F.least(F.lit(1.0), F.lit(sampling_scale(above, keep)) * F.col("_fitted") / F.col("tokens"))
+    return cells.select(*by, "tokens", probability.alias("probability"))
+
+
 def mixture_weights(
     docs: DataFrame,
     by: Sequence[str],
@@ -108,20 +155,21 @@ def mixture_weights(
     ``targets`` gives wanted shares per column and value; values it leaves out
     get nothing. Columns without targets aim at their own shares raised to
     ``exponent``. ``keep`` is the share of tokens to keep; see ``sampling_scale``.
-    Only sums come to the driver, at most ``most_cells`` of them: beyond that it
-    raises ValueError.
+    Up to ``most_cells`` sums are fitted on the driver and marked for a broadcast;
+    more stay in Spark tables.
     """
     spark = docs.sparkSession
-    cells = docs.groupBy(*by).agg(F.sum(tokens).alias("tokens")).where("tokens > 0").limit(most_cells + 1).toPandas()
+    summed = docs.groupBy(*by).agg(F.sum(tokens).alias("tokens")).where("tokens > 0")
+    cells = summed.limit(most_cells + 1).toPandas()
     if len(cells) > most_cells:
-        raise ValueError(f"more than {most_cells} combinations of {', '.join(by)}")
+        return _weights_of_many(summed, by, targets, exponent, keep)
     schema = ", ".join([f"`{c}` string" for c in by] + ["tokens long", "probability double"])
     if cells.empty:
         return spark.createDataFrame([], schema)
     codes, values = zip(*(np.unique(cells[c].astype(str), return_inverse=True)[::-1] for c in by), strict=True)
     shape = [len(v) for v in values]
     if np.prod(shape, dtype=float) > 100 * most_cells:
-        raise ValueError(f"more than {100 * most_cells} possible combinations of {', '.join(by)}")
+        return _weights_of_many(summed, by, targets, exponent, keep)
     sums = np.zeros(shape)
     sums[codes] = cells["tokens"]
     wanted = []
@@ -141,7 +189,7 @@ def mixture_weights(
         return float(tokens_of[more].sum()), float(fitted[more].sum())
 
     cells["probability"] = np.minimum(1.0, sampling_scale(above, keep) * fitted / tokens_of)
-    return spark.createDataFrame(cells.astype({"tokens": "int64"}), schema)
+    return F.broadcast(spark.createDataFrame(cells.astype({"tokens": "int64"}), schema))
 
 
 def mix_sources(
@@ -178,9 +226,8 @@ def mix_sources(
     weights = mixture_weights(described.select("_traits.*"), ["source", "lang", "topic"], "tokens", targets, exponent, keep)
     weights = weights.select(F.struct("source", "lang", "topic").alias("_cell"), F.col("probability").alias("_probability"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 30)) / float(1 << 30)
-    # One row per combination, of which mixture_weights lets through a bounded number.
     return (
-        described.join(F.broadcast(weights), F.struct("_traits.source", "_traits.lang", "_traits.topic") == F.col("_cell"))
+        described.join(weights, F.struct("_traits.source", "_traits.lang", "_traits.topic") == F.col("_cell"))
         .where(drawn < F.col("_probability"))
         .select(*[c for c in docs.columns if c != "mix"], F.struct("_traits.topic", "_traits.tokens", F.col("_probability").alias("probability")).alias("mix"))
     )

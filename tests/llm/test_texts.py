@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railstats.llm.languages import language_shares, learn_languages
-from railstats.llm.mixing import mix_sources, rake
+from railstats.llm.mixing import mix_sources, mixture_weights, rake
 from railstats.llm.packing import WordEncoder, binary_pieces, pack_documents
 from railstats.llm.preferences import format_preferences
 from railstats.llm.pseudonyms import pseudonymise
@@ -112,6 +112,12 @@ def test_a_stray_source_leaves_the_mixture_alone(spark):
     assert abs(mix_sources(docs, keep=0.8).count() - 16_000) < 300
 
 
+def test_many_combinations_get_the_same_probabilities(spark):
+    rows = spark.createDataFrame([("a", "x", 40), ("a", "y", 40), ("b", "x", 20), ("b", "y", 21)], "s string, l string, n long")
+    few, many = ({(r.s, r.l): r.probability for r in mixture_weights(rows, ["s", "l"], "n", {"l": {"x": 1, "y": 2}}, keep=0.7, most_cells=n).collect()} for n in (99, 1))
+    assert few.keys() == many.keys() and all(abs(few[k] - many[k]) < 1e-6 for k in few)
+
+
 def test_pieces_are_powers_of_two_and_hold_every_id(spark, odd_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
