@@ -1,8 +1,8 @@
 """Toxicity scores from abusive terms, their misspellings and their context.
 
 Terms are learned from labelled documents: whole words, and stems that take many
-endings. Levenshtein automata for all terms are run over the terms' trie at once
-and turned into one transition table, which accepts a term and whatever is one
+endings. Levenshtein automata for a group of terms are run over the terms' trie at
+once and turned into one transition table, which accepts a term and whatever is one
 edit away from it. A document's score then follows from how many terms it has,
 how close together they are, and whether they stand in quotation marks.
 """
@@ -10,6 +10,7 @@ how close together they are, and whether they stand in quotation marks.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,11 +127,29 @@ class TermAutomaton:
         return last
 
 
+class TermMatcher:
+    """Automata for groups of neighbouring terms, so that each table stays small with any number of terms."""
+
+    def __init__(self, words: list[str], stems: list[str], group: int = 100):
+        terms = sorted([(w, False) for w in words] + [(s, True) for s in stems])
+        parts = [terms[i : i + group] for i in range(0, len(terms), group)]
+        self.automata = [TermAutomaton([t for t, stem in part if not stem], [t for t, stem in part if stem]) for part in parts]
+
+    def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are terms, and which others are one edit away from one."""
+        exact, near = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+        for automaton in self.automata:
+            states = automaton.read(codes, starts, ends)
+            exact |= automaton.exact[states]
+            near |= automaton.near[states]
+        return exact, near & ~exact
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Automaton of the learned terms, harmless words that look like them, and the weights of ``features``."""
+    """Automata of the learned terms, harmless words that look like them, and the weights of ``features``."""
 
-    automaton: TermAutomaton
+    terms: TermMatcher
     harmless: frozenset[str]
     weights: np.ndarray | None = None
 
@@ -145,12 +164,12 @@ class ToxicityModel:
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         if not len(starts):
             return [0.0] * 5
-        states = self.automaton.read(codes, starts, ends)
-        hits = np.flatnonzero(self.automaton.exact[states] | self.automaton.near[states])
+        exact, near = self.terms.match(codes, starts, ends)
+        hits = np.flatnonzero(exact | near)
         if not len(hits):
             return [0.0] * 5
         lower = text.lower()
-        near = self.automaton.near[states[hits]]
+        near = near[hits]
         harmless = np.array([n and lower[starts[i] : ends[i]] in self.harmless for i, n in zip(hits, near, strict=True)])
         hits, near = hits[~harmless], near[~harmless]
         marks = np.flatnonzero(np.isin(codes, _QUOTES))
@@ -164,11 +183,14 @@ class ToxicityModel:
 def _terms(prefixes: dict[str, tuple[int, int]]) -> tuple[list[str], list[str]]:
     """Whole words and stems from telling prefixes and their (toxic uses, toxic uses as a whole word)."""
     words, stems = set(), set()
+    longer_by_one = defaultdict(list)
+    for prefix in prefixes:
+        longer_by_one[prefix[:-1]].append(prefix)
     for prefix in prefixes:
         if prefix[:-1] in prefixes:
             continue
         while True:
-            longer = [p for p in (prefix + c for c in {q[len(prefix)] for q in prefixes if len(q) > len(prefix) and q.startswith(prefix)}) if p in prefixes]
+            longer = longer_by_one.get(prefix, [])
             if len(longer) == 1 and prefixes[longer[0]][0] >= 0.98 * prefixes[prefix][0]:
                 prefix = longer[0]
             else:
@@ -185,7 +207,6 @@ def learn_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample: int = 20_000,
-    most_terms: int = 300,
     least_weight: float = 4.0,
 ) -> ToxicityModel:
     """Learn terms and weights from about ``sample`` labelled documents, chosen by a hash of their id.
@@ -218,25 +239,22 @@ def learn_toxicity(
         .agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.sum(F.when(F.length("word") == F.col("n"), F.col("t")).otherwise(0)).alias("whole"))
         .where(F.col("t") >= max(3, toxic // 100))
         .where(F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)) >= least_weight)
-        .orderBy(F.desc("t"), "prefix")
-        .limit(most_terms * _LONGEST_PREFIX)
     )
     words, stems = _terms({r["prefix"]: (r["t"], r["whole"]) for r in prefixes.collect()})
-    automaton = TermAutomaton(words[:most_terms], stems[:most_terms])
+    terms = TermMatcher(words, stems)
 
     @F.arrow_udf("boolean")
     def looks_abusive(words: pa.Array) -> pa.Array:
         text = " ".join(words.to_pylist())
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         gaps = np.flatnonzero(codes == 32)
-        states = automaton.read(np.minimum(codes, 0xFFFF), np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)])))
-        return pa.array(automaton.near[states])
+        return pa.array(terms.match(np.minimum(codes, 0xFFFF), np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)])))[1])
 
     # Words of the bounded sample that harmless documents use as much as toxic ones.
     harmless = uses.where((F.col("c") > 0) & (F.col("t") * (clean + 1) <= 4 * F.col("c") * (toxic + 1))).where(looks_abusive("word"))
-    model = ToxicityModel(automaton, frozenset(r["word"] for r in harmless.select("word").collect()))
+    model = ToxicityModel(terms, frozenset(r["word"] for r in harmless.select("word").collect()))
     rows = labelled.select("toxic", _features(model, F.col("text")).alias("x")).collect()
-    return ToxicityModel(automaton, model.harmless, _fit([r["x"] for r in rows], [r["toxic"] for r in rows]))
+    return ToxicityModel(terms, model.harmless, _fit([r["x"] for r in rows], [r["toxic"] for r in rows]))
 
 
 def _fit(x: list[list[float]], y: list[int], ridge: float = 0.1) -> np.ndarray:

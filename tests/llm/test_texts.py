@@ -187,6 +187,14 @@ def test_toxicity_finds_terms_and_misspellings(spark):
     assert new.select(toxicity(empty).alias("s")).where("s > 0.01").count() == 0
 
 
+def test_every_telling_term_is_learned(spark):
+    # Made-up words stand for abuse.
+    terms = [f"{a}{b}{c}{d}" for a in "bdfgklmn" for b in "aeiou" for c in "prst" for d in ("ax", "ox")]
+    texts = [(i, " ".join([*words(i, 30), *(terms if i % 4 == 0 else [])])) for i in range(400)]
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert len(terms) > 300 and all(model.features(t)[0] > 0 for t in terms)
+
+
 def test_repeated_passages_go_and_offsets_fit(spark):
     shared = "This long passage stands in several documents of the set. It has two sentences of many words."
     texts = [(1, f"First own words here. {shared}\nEnd."), (2, f"{shared} And other things follow here."), (3, None), (4, ""), (5, "End."), (None, shared)]
