@@ -241,7 +241,10 @@ def learn_toxicity(
         .where(F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)) >= least_weight)
     )
     words, stems = _terms({r["prefix"]: (r["t"], r["whole"]) for r in prefixes.collect()})
-    terms = TermMatcher(words, stems)
+    # Frequent forms of a stem are words too, so that their misspellings are found.
+    frequent = uses.where(F.col("t") >= max(3, toxic // 100)).select("word").collect() if stems else []
+    forms = {r["word"] for r in frequent if r["word"].startswith(tuple(stems))}
+    terms = TermMatcher(sorted({*words, *forms}), stems)
 
     @F.arrow_udf("boolean")
     def looks_abusive(words: pa.Array) -> pa.Array:

@@ -195,6 +195,13 @@ def test_every_telling_term_is_learned(spark):
     assert len(terms) > 300 and all(model.features(t)[0] > 0 for t in terms)
 
 
+def test_misspelled_forms_of_a_stem_are_found(spark):
+    # Mild made-up insults stand for abuse.
+    texts = [(i, " ".join([*words(i, 30), *([("rotter", "rotters")[i // 4 % 2]] if i % 4 == 0 else [])])) for i in range(400)]
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert all(model.features(w)[2] > 0 for w in ("rottre", "roters")) and model.features("rotterish")[0] > 0
+
+
 def test_repeated_passages_go_and_offsets_fit(spark):
     shared = "This long passage stands in several documents of the set. It has two sentences of many words."
     texts = [(1, f"First own words here. {shared}\nEnd."), (2, f"{shared} And other things follow here."), (3, None), (4, ""), (5, "End."), (None, shared)]
