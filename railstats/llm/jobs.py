@@ -1,7 +1,8 @@
 """Each operator of this package applied to the tables of one folder.
 
 A folder holds ``documents.parquet`` (doc_id, text, lang, source),
-``labels.parquet`` (doc_id, toxic) and ``embeddings.parquet`` (vec_id, embedding).
+``labels.parquet`` (doc_id, toxic), ``benchmark.parquet`` (text) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from railstats.llm.mixing import mix_sources
 from railstats.llm.packing import pack_documents
 from railstats.llm.pseudonyms import pseudonymise
 from railstats.llm.repeated_passages import remove_repeats
+from railstats.llm.resampling import resample
 from railstats.llm.similar_texts import similar_texts
 from railstats.llm.similar_vectors import similar_vectors
 from railstats.llm.top_products import top_products
@@ -100,3 +102,8 @@ def top_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that earlier ones have, with what was removed."""
     return remove_repeats(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by how much they resemble the benchmark texts, and the tenth that is drawn by them."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
