@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from hashlib import blake2b
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ _CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 # A single full stop or comma that ends a word is a unit of its own.
 _WORD_END = re.compile(r"([.,])(?<=[^\W_][.,])(?!\S)")
 
+# Byte-level vocabularies write each byte as a visible character: those without one of their own follow after 255.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNSEEN)}
+
 _encoders: dict[bytes, WordEncoder] = {}
 
 
@@ -40,10 +46,25 @@ class WordEncoder:
         self._words: dict[str, bytes] = {}
         whole, *parts = self._ids(["Then, to it.", "then", ",", "to", "it", "."])
         self._by_word = whole == b"".join(parts)
+        trial = ["then", "zyxwvut", "abcdefghijklmnopqrstuvwxyz", "q", "för", "größe", "àéîõü", "слово", "語"]
+        self._plain_words = self._by_word and self._ids(trial) == list(map(self._plain_ids, trial))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in encoded]
+
+    def _plain_ids(self, word: str) -> bytes:
+        """Ids of a word that no normaliser changes and nothing cuts, straight from the vocabulary's merges."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        tokens = self._tokenizer.model.tokenize(letters)
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w.isalpha() and is_normalized("NFC", w)] if self._plain_words else []
+        self._words.update(zip(plain, map(self._plain_ids, plain), strict=True))
+        others = [w for w in words if w not in self._words]
+        if others:
+            self._words.update(zip(others, self._ids(others), strict=True))
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -56,7 +77,7 @@ class WordEncoder:
             if len(self._words) + len(new) > _MOST_WORDS:
                 self._words.clear()
                 new = list(set(words))
-            self._words.update(zip(new, self._ids(new), strict=True))
+            self._learn(new)
         return b"".join(map(self._words.__getitem__, words))
 
 
