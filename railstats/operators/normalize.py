@@ -46,7 +46,11 @@ def conformed_type(present: T.DataType, declared: T.DataType) -> T.DataType:
 
 
 def by_name(c: Column, present: T.DataType, wanted: T.DataType) -> Column:
-    """Cast ``c``, taking the fields of structs by name; a missing field becomes NULL."""
+    """Cast ``c``, taking the fields of structs by name; a missing field becomes NULL.
+
+    As text, a whole number reads the same whichever number type it had, and a
+    struct or array is JSON.
+    """
     if isinstance(present, T.ArrayType) and isinstance(wanted, T.ArrayType):
         return F.transform(c, lambda x: by_name(x, present.elementType, wanted.elementType)).cast(wanted)
     if isinstance(present, T.StructType) and isinstance(wanted, T.StructType):
@@ -56,6 +60,10 @@ def by_name(c: Column, present: T.DataType, wanted: T.DataType) -> Column:
             for f in wanted.fields
         ]
         return F.when(c.isNotNull(), F.struct(*fields)).cast(wanted)
+    if isinstance(wanted, T.StringType) and isinstance(present, T.DoubleType | T.FloatType):
+        return F.when((c == F.floor(c)) & (F.abs(c) < 1e15), c.cast("bigint").cast(wanted)).otherwise(c.cast(wanted))
+    if isinstance(wanted, T.StringType) and isinstance(present, T.ArrayType | T.StructType):
+        return F.to_json(c)
     return c.cast(wanted)
 
 

@@ -13,6 +13,7 @@ calendar day, however many rows a day has.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,11 +21,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from railstats.config import DEFAULT, RailConfig
 from railstats.operators.children import CHILD_ARRAYS, split_child_tables
 from railstats.operators.filters import LoadWindow
+from railstats.operators.retyping import as_read, as_stored
 from railstats.operators.upsert import align_columns, latest_by_key
 from railstats.operators.validate import quarantine
 from railstats.plans.models import (
@@ -46,6 +49,7 @@ DAY = "operating_day"
 _SRC = "_from_batch"
 
 RAW_ANNOUNCEMENTS = "raw/train_announcements"
+RAW_SCHEMA = "raw/train_announcements_schema"
 RAW_STATIONS = "raw/train_stations"
 QUARANTINE = "raw/quarantine"
 DIM = "mart/dim_trains"
@@ -77,14 +81,14 @@ class Lake:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def read(self, table: str, grows: bool = False) -> DataFrame | None:
+    def read(self, table: str, schema: T.StructType | None = None, **options) -> DataFrame | None:
         """The stored table, or None when it has never been written.
 
-        Set ``grows`` for tables whose files may differ in columns: their
-        schemas are merged, which reads the footer of every file.
+        Give the ``schema`` of tables whose files differ in columns.
         """
         try:
-            return self.spark.read.option("mergeSchema", grows).parquet(self.path(table))
+            reader = self.spark.read.options(**options)
+            return (reader if schema is None else reader.schema(schema)).parquet(self.path(table))
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
@@ -121,14 +125,26 @@ class Lake:
 
     # ---- raw announcements -------------------------------------------------
 
+    def _raw_schema(self) -> T.StructType:
+        """Columns of all raw announcement files, from the newest entry of the table that records them."""
+        recorded = self.read(RAW_SCHEMA)
+        if recorded is None:
+            # A new lake, or one from before schemas were recorded.
+            stored = self.read(RAW_ANNOUNCEMENTS, mergeSchema=True)
+            return T.StructType() if stored is None else as_stored(stored, T.StructType())[1]
+        return T.StructType.fromJson(json.loads(recorded.orderBy(F.desc("size")).first()["schema"]))
+
     def raw_announcements(self) -> DataFrame | None:
-        return self.read(RAW_ANNOUNCEMENTS, grows=True)
+        """The current announcements, with one column per field that was ever loaded."""
+        stored = self.read(RAW_ANNOUNCEMENTS, self._raw_schema())
+        return None if stored is None else as_read(stored)
 
     def merge_announcements(self, batch: DataFrame) -> Merge:
         """Merge normalised rows, which carry ``operating_day``, into the raw table and its child tables.
 
         A stored row is replaced only by a newer row of its key; a replayed row
-        (same poll and position) is no change. Only the days the batch falls on
+        (same poll and position) is no change. Fields that are new, or come with
+        another type than before, get columns of their own. Only the days the batch falls on
         are read, and only changed ones rewritten. Child tables are rewritten
         for all days of the batch: if a run failed after the raw table was
         written, its repetition finds no change there but still completes them.
@@ -136,8 +152,15 @@ class Lake:
         days = distinct_days(batch)
         if not days:
             return Merge([], [], 0)
-        rows = batch.withColumn(_SRC, F.lit(1))
-        stored = self.raw_announcements()
+        known = self._raw_schema()
+        rows, schema = as_stored(batch, known)
+        if schema != known:
+            # Before the rows, so that a failure in between leaves no column unknown.
+            # A schema only grows, so the longest entry is the newest.
+            entry = self.spark.createDataFrame([(len(schema.json()), schema.json())], "size long, schema string")
+            entry.coalesce(1).write.mode("append").parquet(self.path(RAW_SCHEMA))
+        rows = rows.withColumn(_SRC, F.lit(1))
+        stored = self.read(RAW_ANNOUNCEMENTS, schema)
         if stored is not None:
             rows = stored.where(F.col(DAY).isin(days)).withColumn(_SRC, F.lit(0)).unionByName(rows, allowMissingColumns=True)
         merged = cut_lineage(_latest_prefer_stored(rows))
@@ -146,7 +169,7 @@ class Lake:
         merged = merged.drop(_SRC)
         if changed_days:
             self.write_days(align_columns(merged.where(F.col(DAY).isin(changed_days)), ANNOUNCEMENT_KEY), RAW_ANNOUNCEMENTS)
-        for name, rows in split_child_tables(merged, extra=[DAY]).items():
+        for name, rows in split_child_tables(as_read(merged), extra=[DAY]).items():
             self.write_days(rows, f"raw/{name}", days)
         return Merge(days, changed_days, sum(r["count"] for r in changes))
 
