@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railstats.config import DEFAULT, RUN_DATES, RailConfig
 from railstats.jobs.marts import network_passage_facts, train_dimension
-from railstats.plans import journeys, network, prediction, runs
+from railstats.plans import delays, journeys, network, prediction, runs
 from railstats.plans.raw import network_announcements, rebuild_raw_announcements
 from railstats.sources.landed import LandedTables
 
@@ -110,6 +110,16 @@ def delay_episodes(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT)
     return runs.delay_episodes(network_passage_facts(spark, folder, cfg), cfg.on_time_threshold)
 
 
+def delay_first_causes(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """The passages at which delays started, with all they made late."""
+    return delays.first_causes(network_passage_facts(spark, folder, cfg), cfg.on_time_threshold)
+
+
+def delay_recovery_curve(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Share of late trains still late after so many minutes, per train type."""
+    return delays.recovery_curve(network_passage_facts(spark, folder, cfg), cfg.on_time_threshold)
+
+
 def station_network_components(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
     """Connected groups of stations linked by consecutive stops."""
     return runs.station_components(network_passage_facts(spark, folder, cfg))

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstats.config import DEFAULT, RailConfig
+from railstats.functions.expressions import delay_minutes, direction, effective_time, first_element
 from railstats.functions.timefn import epoch_minute, operating_day, parse_instant
 from railstats.operators.joins import broadcast_checked
+from railstats.operators.upsert import latest_by_key
 from railstats.plans.raw import keyed_rows
 from railstats.schemas import ANNOUNCEMENT_KEY, LANDING_ORDER
 
@@ -68,6 +70,31 @@ def announcement_change_log(landed: DataFrame, cfg: RailConfig = DEFAULT) -> Dat
     )
 
 
+def board_as_known(landed: DataFrame, poll_log: DataFrame, minutes_before: int = 30, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """What the board showed for each departure ``minutes_before`` its advertised time.
+
+    Only polls that had landed by then count, whatever landed later; of these the
+    newest poll's row is shown, unless it withdraws the departure.
+    """
+    landings = broadcast_checked(poll_log.where("landed_at is not null").select("poll_id", "landed_at"), cfg.broadcast_byte_limit)
+    departures = keyed_rows(landed, cfg).where(F.col("activity_type") == "Avgang").join(landings, "poll_id")
+    known = departures.where(F.unix_micros("landed_at") <= F.unix_micros(ADVERTISED) - minutes_before * 60_000_000)
+    shown = latest_by_key(known, KEY).where(~F.coalesce("deleted", F.lit(False)))
+    to_signature = first_element(F.col("to_location"), "location_name")
+    expected = effective_time(F.col("time_at_location"), F.col("estimated_time_at_location"))
+    return shown.select(
+        F.col("advertised_train_ident").alias("train_ident"),
+        "location_signature",
+        F.col(ADVERTISED).alias("advertised_time"),
+        to_signature.alias("to_signature"),
+        direction(to_signature, cfg).alias("direction"),
+        F.col("track_at_location").alias("track"),
+        delay_minutes(F.col(ADVERTISED), expected).alias("delay_minutes"),
+        "canceled",
+        "poll_id",
+    )
+
+
 def winners(history: DataFrame, fields: list[str]) -> DataFrame:
     """Per key, ``fields`` of the winning (highest poll, element) row, by aggregation."""
     order = F.struct(*LANDING_ORDER)

@@ -19,7 +19,7 @@ is set: corrections may arrive days later and must still apply.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +27,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railstats.config import DEFAULT, RailConfig
 from railstats.functions.timefn import hour_start
-from railstats.plans.lake import DAY, Lake
+from railstats.plans.alerts import connection_alerts, expected_times
+from railstats.plans.lake import DAY, Lake, distinct_days
 from railstats.plans.models import punctuality_aggs, stage_announcements
 from railstats.functions.expressions import delay_minutes, effective_time
 from railstats.plans.raw import station_candidates
 from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_ANNOUNCEMENT_RESPONSE, LANDED_STATION_RESPONSE
+from railstats.session import cut_lineage
 from railstats.sources.responses import announcement_fields, scan_announcement_bodies
 
 PUNCTUALITY = "mart/stream_punctuality_by_day"
 DEPARTURES = "mart/stream_departures_per_hour"
+EXPECTED_TIMES = "raw/expected_times"
+ALERTS = "mart/stream_connection_alerts"
 
 
 def _run(source: DataFrame, apply, checkpoint: str, wait: bool = True) -> StreamingQuery:
@@ -135,6 +139,35 @@ def stream_departures(spark: SparkSession, landing: str, lake: Lake, checkpoint:
     return stream_upsert(spark, landing, lake, checkpoint, None, max_files_per_trigger, refresh_departures)
 
 
+def stream_alerts(spark: SparkSession, landing: str, lake: Lake, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the alerts of broken connections current as polls land.
+
+    The expected times that each poll gave are stored per operating day. A batch adds
+    its own and then judges the connections of its days anew, and of the days before:
+    a train that arrives before midnight may connect to one after it.
+    """
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        times = expected_times(batch, lake.cfg)
+        days = distinct_days(times)
+        if not days:
+            return
+        stored = lake.read(EXPECTED_TIMES)
+        if stored is not None:
+            times = stored.where(F.col(DAY).isin(days)).unionByName(times)
+        lake.write_days(cut_lineage(times.distinct()), EXPECTED_TIMES)
+        arrival_days = sorted({d - timedelta(days=n) for d in days for n in (0, 1)})
+        needed = sorted({d + timedelta(days=n) for d in arrival_days for n in (0, 1)})
+        alerts = connection_alerts(lake.read(EXPECTED_TIMES).where(F.col(DAY).isin(needed)))
+        lake.write_days(alerts.where(F.col(DAY).isin(arrival_days)), ALERTS, arrival_days)
+
+    return _run(landed_announcement_stream(spark, landing, max_files_per_trigger), apply, checkpoint)
+
+
+def alerts_table(lake: Lake) -> DataFrame:
+    return lake.read_days(ALERTS, "location_signature").drop(DAY)
+
+
 def stream_station_upsert(
     spark: SparkSession, landing: str, lake: Lake, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
