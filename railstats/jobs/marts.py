@@ -8,12 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railstats.config import DEFAULT, RUN_DATES, RailConfig
+from railstats.operators.children import split_child_tables
 from railstats.operators.filters import filter_rich_rows, resolve_window
 from railstats.plans import facts, models, raw
+from railstats.plans.dashboard import write_dashboard
 from railstats.plans.lake import Lake, read_published
-from railstats.session import fresh_dir
+from railstats.session import cut_lineage, fresh_dir
 from railstats.sources.landed import LandedTables
 
 
@@ -32,6 +35,18 @@ def stage_announcements(spark: SparkSession, folder: str, cfg: RailConfig = DEFA
     return models.stage_announcements(current)
 
 
+def stage_from_child_tables(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Staged announcements from a store that keeps the arrays as child tables, which this job writes first."""
+    store = fresh_dir(spark, "child-tables")
+    current = cut_lineage(raw.rebuild_raw_announcements(LandedTables(spark, folder).announcement_polls(), cfg))
+    current.drop(*[f.name for f in current.schema.fields if isinstance(f.dataType, ArrayType)]).write.parquet(f"{store}/train_announcements")
+    children = split_child_tables(current)
+    for name, rows in children.items():
+        rows.write.parquet(f"{store}/{name}")
+    stored = {name: spark.read.parquet(f"{store}/{name}") for name in ("train_announcements", *children)}
+    return models.stage_from_child_tables(stored["train_announcements"], stored)
+
+
 def stage_stations(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
     """Staged live stations with parsed coordinates."""
     return models.stage_stations(raw.load_stations(LandedTables(spark, folder).station_responses(), cfg))
@@ -114,6 +129,14 @@ def publish_snapshot(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT
     return lake.publish_snapshot(lake.path("published"))
 
 
+def build_dashboard(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Publish freshly built marts and write all dashboard reports from the copy; rows per report and choice of day."""
+    lake = rebuilt_lake(spark, folder, cfg)
+    lake.build_marts()
+    lake.publish_snapshot(lake.path("published"))
+    return write_dashboard(read_published(spark, lake.path("published"), "passages"), lake.path("dashboard"), cfg)
+
+
 def daily_refresh(spark: SparkSession, folder: str, as_of: date = RUN_DATES.as_of, cfg: RailConfig = DEFAULT) -> DataFrame:
     """The daily run: stations, default window, marts, quality checks, snapshot; rows per published table.
 

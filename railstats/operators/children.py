@@ -18,6 +18,13 @@ from railstats.schemas import ANNOUNCEMENT_KEY
 LOCATION_ARRAYS = ("from_location", "to_location")
 CODED_ARRAYS = ("product_information", "type_of_traffic")
 CHILD_ARRAYS = LOCATION_ARRAYS + CODED_ARRAYS
+# The field of an array's first element that staged announcements carry, and its name there.
+FIRST_CHILDREN = {
+    "from_location": ("location_name", "from_signature"),
+    "to_location": ("location_name", "to_signature"),
+    "product_information": ("description", "product_name"),
+    "type_of_traffic": ("description", "traffic_type"),
+}
 CHILD_COLUMNS = ("location_name", "priority", "order", "code", "description")
 
 
@@ -76,14 +83,8 @@ def split_child_tables(
 
 def attach_first_children(parents: DataFrame, children: dict[str, DataFrame], key: Sequence[str] = ANNOUNCEMENT_KEY) -> DataFrame:
     """Add the index-0 child's main field of each array with a left join; the row count is unchanged."""
-    wanted = {
-        "from_location": ("location_name", "from_signature"),
-        "to_location": ("location_name", "to_signature"),
-        "product_information": ("description", "product_name"),
-        "type_of_traffic": ("description", "traffic_type"),
-    }
     out = parents
-    for a, (field, alias) in wanted.items():
+    for a, (field, alias) in FIRST_CHILDREN.items():
         first = children[f"train_announcements__{a}"].where(F.col("list_idx") == 0).select(*key, F.col(field).alias(alias))
         out = out.join(first, list(key), "left")
     return out

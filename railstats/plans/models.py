@@ -25,6 +25,7 @@ from railstats.functions.expressions import (
     train_type,
 )
 from railstats.functions.timefn import operating_day
+from railstats.operators.children import FIRST_CHILDREN, attach_first_children
 from railstats.operators.filters import drop_deleted, filter_rich_rows
 from railstats.operators.joins import broadcast_checked, lookup_many
 
@@ -89,6 +90,16 @@ def stage_announcements(raw: DataFrame) -> DataFrame:
     Array fields take element 0 by position (not by priority or order). An
     ``operating_day`` column already on the raw rows is carried along.
     """
+    firsts = {column: first_element(F.col(array), field) for array, (field, column) in FIRST_CHILDREN.items()}
+    return _staged(raw.withColumns(firsts))
+
+
+def stage_from_child_tables(parents: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """As :func:`stage_announcements`, from rows stored without arrays and the child tables beside them."""
+    return _staged(attach_first_children(parents, children))
+
+
+def _staged(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("advertised_train_ident").alias("train_ident"),
         "location_signature",
@@ -96,10 +107,10 @@ def stage_announcements(raw: DataFrame) -> DataFrame:
         F.col("advertised").alias("is_advertised"),
         "operator",
         "train_owner",
-        first_element(F.col("product_information"), "description").alias("product_name"),
-        first_element(F.col("type_of_traffic"), "description").alias("traffic_type"),
-        first_element(F.col("from_location"), "location_name").alias("from_signature"),
-        first_element(F.col("to_location"), "location_name").alias("to_signature"),
+        "product_name",
+        "traffic_type",
+        "from_signature",
+        "to_signature",
         F.col("advertised_time_at_location").alias("advertised_time"),
         F.col("estimated_time_at_location").alias("estimated_time"),
         F.col("time_at_location").alias("actual_time"),
