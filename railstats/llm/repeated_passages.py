@@ -11,24 +11,31 @@ from __future__ import annotations
 
 import re
 from hashlib import blake2b
+from struct import Struct
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstats.session import cut_lineage
+
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE = re.compile(r"[^.!?]+[.!?]*")
 _NOT_WORD = re.compile(r"\W+")
 # Keeps the hashes of whole lines apart from those of sentences.
 _OF_LINE = 0x5BD1E995
+_TWO_LONGS = Struct("<qq")
+# A unit with more than this share of all repeats counts as frequent.
+_FREQUENT = 0.001
 
 
-def _key(words: str) -> int:
-    return int.from_bytes(blake2b(words.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+def _key(words: str) -> tuple[int, int]:
+    """A 128-bit hash as two numbers: with fewer bits, units of a large corpus would collide and lose text of their own."""
+    return _TWO_LONGS.unpack(blake2b(words.encode("utf-8", "surrogatepass"), digest_size=16).digest())
 
 
-def _units(text: str) -> list[tuple[int, int, int, int, int, int]]:
-    """(start, end, words, number, sentences, hash) of each sentence that has a word, and of each line that isn't blank.
+def _units(text: str) -> list[tuple[int, ...]]:
+    """(start, end, words, number, sentences, and a hash as two numbers) of each sentence that has a word, and of each line that isn't blank.
 
     Sentences are numbered through the text. A line has the number of its first
     one and how many it has; for a sentence that count is 0. A line without a word
@@ -45,11 +52,11 @@ def _units(text: str) -> list[tuple[int, int, int, int, int, int]]:
             if words:
                 key = _key(words)
                 at = line.start() + m.start() + len(m[0]) - len(m[0].lstrip())
-                found.append((at, line.start() + m.end(), words.count(" ") + 1, number + len(parts), 0, key))
+                found.append((at, line.start() + m.end(), words.count(" ") + 1, number + len(parts), 0, *key))
                 parts.append(words)
         if len(parts) != 1:
             key = _key(" ".join(parts) or plain.rstrip())
-        found.append((start, line.end(), sum(p.count(" ") + 1 for p in parts), number, max(1, len(parts)), key ^ _OF_LINE))
+        found.append((start, line.end(), sum(p.count(" ") + 1 for p in parts), number, max(1, len(parts)), key[0] ^ _OF_LINE, key[1]))
         number += max(1, len(parts))
     return found
 
@@ -59,17 +66,43 @@ def _hashed_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                units = [(i, *u) for i, t in enumerate(part.column(1)) for u in _units(t.as_py() or "")]
+                units = [(i, *u) for i, t in enumerate(part.column(2)) for u in _units(t.as_py() or "")]
                 if units:
-                    rows, *numbers, keys = zip(*units, strict=True)
+                    rows, *numbers, key, check = zip(*units, strict=True)
+                    rows = pa.array(rows)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), *(pa.array(c, pa.int32()) for c in numbers), pa.array(keys, pa.int64())],
-                        ["id", "start", "end", "words", "number", "sentences", "key"],
+                        [
+                            part.column(0).take(rows),
+                            part.column(1).take(rows),
+                            *(pa.array(c, pa.int32()) for c in numbers),
+                            *(pa.array(c, pa.int64()) for c in (key, check)),
+                        ],
+                        ["id", "text_hash", "start", "end", "words", "number", "sentences", "key", "check"],
                     )
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    known = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col)
-    return known.mapInArrow(cut, f"id {id_type}, start int, end int, words int, number int, sentences int, key long")
+    known = docs.where(F.col(id_col).isNotNull()).select(id_col, F.xxhash64(text_col), text_col)
+    return known.mapInArrow(
+        cut, f"id {id_type}, text_hash long, start int, end int, words int, number int, sentences int, key long, check long"
+    )
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Units that occur earlier too.
+
+    Frequent units, a bounded number of them, look up their first occurrence in a
+    table that every task has. In the join for the others they only pass through,
+    spread over all tasks.
+    """
+    place = F.struct("id", "text_hash", "start")
+    first = cut_lineage(units.groupBy("key", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    limit = (first.agg(F.sum("n")).first()[0] or 0) * _FREQUENT
+    frequent = first.where(F.col("n") > limit).select("key", "check", F.col("first").alias("of_frequent"))
+    others = first.where(F.col("n") <= limit).select(F.col("key").alias("to"), "check", "first")
+    looked_up = units.join(F.broadcast(frequent), ["key", "check"], "left")
+    spread = F.when(F.col("of_frequent").isNull(), F.col("key")).otherwise(F.xxhash64("id", "start"))
+    found = looked_up.withColumn("to", spread).join(others, ["to", "check"], "left")
+    return found.where(place != F.coalesce("of_frequent", "first"))
 
 
 def _cut_out(units: list[dict], least_words: int, least_unit: int) -> list[tuple[int, int]]:
@@ -123,16 +156,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     between longer ones. Text that occurs nowhere else ends a run and stays.
 
     All rows stay; a text may end up empty. NULL texts stay NULL. Rows with a
-    NULL id are kept whole and not compared. Rows that repeat an id count as one
-    document, whose copies are treated alike.
+    NULL id are kept whole and not compared. Rows that repeat both id and text count
+    as one document, whose copies are treated alike; different texts under one id are
+    different documents.
     """
-    units = _hashed_units(docs, id_col, text_col)
-    first = units.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = units.join(first.select("key", "first"), "key").where(F.struct("id", "start") != F.col("first"))
+    repeated = _later_occurrences(_hashed_units(docs, id_col, text_col))
     # A document's own units are no more than its text.
-    spans = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "end", "words", "number", "sentences")).alias("units"))
-    spans = spans.select(F.col("id").alias("_id"), _runs(least_words, least_unit)("units").alias("_removed")).hint("shuffle_hash")
+    spans = repeated.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end", "words", "number", "sentences")).alias("units"))
+    spans = spans.select(F.col("id").alias("_id"), "text_hash", _runs(least_words, least_unit)("units").alias("_removed")).hint("shuffle_hash")
     none = F.array().cast("array<struct<start: int, length: int>>")
-    joined = docs.join(spans, docs[id_col] == spans["_id"], "left").withColumn("_removed", F.coalesce("_removed", none))
+    same = (docs[id_col] == spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["text_hash"])
+    joined = docs.join(spans, same, "left").withColumn("_removed", F.coalesce("_removed", none))
     text = F.when(F.size("_removed") > 0, without_spans(docs[text_col], F.col("_removed"))).otherwise(docs[text_col])
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed"], F.col("_removed").alias("removed"))

@@ -191,11 +191,10 @@ def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     It is the one with the smallest id. Rows whose text is NULL or has no words all stay.
     """
     found = similar_texts(docs, id_col, text_col, **options)
-    kept = found.where("is_first").groupBy("id", "text_hash").agg(F.max("n_links").alias("n_links"))
-    kept = kept.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_links").alias("_links")).hint("shuffle_hash")
-    keyed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    joined = keyed.join(kept, keyed[id_col].eqNullSafe(kept["_id"]) & (keyed["_text_hash"] == kept["_hash"]))
-    alone = joined.where("_links = 0")
+    kept = found.where("is_first").groupBy("id", "text_hash").agg(F.max("n_links").alias("n_links")).hint("shuffle_hash")
+    # Whole rows in one column can't clash with the names here.
+    rows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), F.struct("*").alias("row"))
+    joined = rows.join(kept, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")))
     # Only rows with copies can be repeated rows.
-    first = joined.where("_links > 0").dropDuplicates([id_col, "_text_hash"])
-    return alone.unionByName(first).select(*docs.columns)
+    alone, first = joined.where("n_links = 0"), joined.where("n_links > 0").dropDuplicates(["row_id", "row_hash"])
+    return alone.select("row.*").unionByName(first.select("row.*"))

@@ -10,6 +10,7 @@ lift them to the threshold. Equal vectors are compared once.
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from railstats.session import cut_lineage
 TILE = 8192
 _BLOCK = 1024
 _CLOSE = 1e-9
+_COMPARED = "node binary, links long, hub binary"
 
 
 def _unit(vector: list | None) -> np.ndarray | None:
@@ -125,6 +127,31 @@ def _compare(axes: np.ndarray, threshold: float):
     return compare
 
 
+def _compared(nodes: DataFrame, size: int, n: int, threshold: float) -> DataFrame:
+    """Links among ``n`` nodes whose vectors have ``size`` numbers."""
+    axes = _principal_axes(nodes, size)
+    position = F.aggregate(
+        F.zip_with("unit", F.array(*[F.lit(float(v)) for v in axes[:, 0]]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    )
+    placed = nodes.withColumn("position", position)
+    tiles = -(-n // TILE)
+    cuts = placed.approxQuantile("position", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else []
+    edges = [-np.inf, *sorted(set(cuts)), np.inf]
+    # Unit vectors at the threshold are this far apart, and no farther on any axis.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold)) + _CLOSE)
+    ranges = [(i, float(low), float(high)) for i, (low, high) in enumerate(pairwise(edges))]
+    one, other = (nodes.sparkSession.createDataFrame(ranges, f"{c} int, {c}_low double, {c}_high double") for c in ("one", "other"))
+    pairs = one.join(other, (F.col("one") <= F.col("other")) & (F.col("other_low") <= F.col("one_high") + reach))
+    meets = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("tile"))
+    tile = F.size(F.filter(F.array(*[F.lit(float(c)) for c in edges[1:-1]]).cast("array<double>"), lambda c: F.col("position") >= c))
+    return cut_lineage(
+        placed.select("node", "copies", "unit", tile.alias("tile"))
+        .join(meets, "tile")
+        .groupBy("one", "other")
+        .applyInArrow(_compare(axes, threshold), _COMPARED)
+    )
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold`` (above 0).
 
@@ -133,44 +160,22 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     included) and ``kept`` (true where that is its own id).
 
     Vectors that are NULL or zero or hold NULL or non-finite numbers link with
-    nothing, nor do vectors of another length than most. Repeated rows link with
+    nothing. Vectors link only with others of their length. Repeated rows link with
     each other. Rows with a NULL id take part; their component is NULL only if no
     member has an id.
     """
     rows = cut_lineage(_rows(vectors, id_col, vector_col))
-    usual = rows.where("node is not null").groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 1
-    keyed = rows.select("id", F.when(F.size("unit") == size, F.col("node")).alias("node"), "unit")
     nodes = cut_lineage(
-        keyed.where("node is not null")
+        rows.where("node is not null")
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id"), F.first("unit").alias("unit"))
     )
-    n = nodes.count()
-    axes = _principal_axes(nodes, size) if n else np.eye(size)
-    position = F.aggregate(
-        F.zip_with("unit", F.array(*[F.lit(float(v)) for v in axes[:, 0]]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-    )
-    placed = nodes.withColumn("position", position)
-    tiles = -(-n // TILE)
-    cuts = placed.approxQuantile("position", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else []
-    edges = [-np.inf, *sorted(set(cuts)), np.inf]
-    # Unit vectors at the threshold are this far apart, and no farther on any axis.
-    reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + _CLOSE
-    pairs = [
-        [(min(i, j), max(i, j)) for j in range(len(edges) - 1) if edges[max(i, j)] - edges[min(i, j) + 1] <= reach]
-        for i in range(len(edges) - 1)
-    ]
-    tile = F.size(F.filter(F.array(*[F.lit(float(c)) for c in edges[1:-1]]).cast("array<double>"), lambda c: F.col("position") >= c))
-    meets = nodes.sparkSession.createDataFrame([(i, a, b) for i, p in enumerate(pairs) for a, b in p], "tile int, one int, other int")
-    compared = cut_lineage(
-        placed.select("node", "copies", "unit", tile.alias("tile"))
-        .join(meets, "tile")
-        .groupBy("one", "other")
-        .applyInArrow(_compare(axes, threshold), "node binary, links long, hub binary")
-    )
+    sizes = nodes.groupBy(F.size("unit").alias("size")).count().orderBy("size").collect()
+    compared = vectors.sparkSession.createDataFrame([], _COMPARED)
+    for size, n in sizes:
+        compared = compared.unionByName(_compared(nodes.where(F.size("unit") == size), size, n, threshold))
     classes = linked_classes(nodes.select("node", "copies", "least_id", F.col("least_id").alias("first")), compared)
-    found = keyed.select("id", "node").join(classes, "node", "left")
+    found = rows.select("id", "node").join(classes, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id"))
     return found.select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")

@@ -10,6 +10,7 @@ how close together they are, and whether they stand in quotation marks.
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -30,10 +31,10 @@ _letter_table: np.ndarray | None = None
 
 
 def _letters() -> np.ndarray:
-    """Which of the first 65,536 characters are letters."""
+    """Which of all characters are letters."""
     global _letter_table
     if _letter_table is None:
-        _letter_table = np.array([chr(i).isalpha() for i in range(1 << 16)])
+        _letter_table = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
     return _letter_table
 
 
@@ -47,6 +48,10 @@ class TermAutomaton:
 
     def __init__(self, words: list[str], stems: list[str]):
         self.symbols = {c: i + 1 for i, c in enumerate(sorted(set("".join(words + stems))))}
+        # The last entry stands for all characters behind the last symbol.
+        self.classes = np.zeros(max(map(ord, self.symbols), default=0) + 2, np.uint8 if len(self.symbols) < 255 else np.uint16)
+        for c, i in self.symbols.items():
+            self.classes[ord(c)] = i
         children: list[dict[str, int]] = [{}, {}]
         ends: dict[int, str] = {}
 
@@ -111,14 +116,12 @@ class TermAutomaton:
 
     def read(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Last state of each word that lies at ``starts`` to ``ends`` in an array of characters."""
-        classes = np.zeros(1 << 16, np.uint8 if len(self.symbols) < 255 else np.uint16)
-        for c, i in self.symbols.items():
-            classes[ord(c)] = i
+        beyond = len(self.classes) - 1
         last = np.full(len(starts), _DEAD, np.int32)
         words, at = np.arange(len(starts)), starts
         states = np.full(len(starts), _START, np.int32)
         while len(words):
-            states = self.table[states, classes[codes[at]]]
+            states = self.table[states, self.classes[np.minimum(codes[at], beyond)]]
             at = at + 1
             over = at == ends[words]
             last[words[over]] = states[over]
@@ -159,7 +162,7 @@ class ToxicityModel:
         if not len(codes):
             return [0.0] * 5
         letter = np.zeros(len(codes) + 2, np.int8)
-        letter[1:-1] = _letters()[np.minimum(codes, 0xFFFF)] & (codes <= 0xFFFF)
+        letter[1:-1] = _letters()[codes]
         edges = np.diff(letter)
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         if not len(starts):
@@ -251,7 +254,7 @@ def learn_toxicity(
         text = " ".join(words.to_pylist())
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         gaps = np.flatnonzero(codes == 32)
-        return pa.array(terms.match(np.minimum(codes, 0xFFFF), np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)])))[1])
+        return pa.array(terms.match(codes, np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)])))[1])
 
     # Words of the bounded sample that harmless documents use as much as toxic ones.
     harmless = uses.where((F.col("c") > 0) & (F.col("t") * (clean + 1) <= 4 * F.col("c") * (toxic + 1))).where(looks_abusive("word"))

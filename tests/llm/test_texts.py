@@ -56,6 +56,8 @@ def test_one_document_of_each_class_stays(odd_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == sorted(map(str, [1, 3, 4, 5, 6, 7, 9, None]))
     assert one_per_class(odd_docs.limit(0)).count() == 0
+    renamed = odd_docs.withColumnsRenamed({"n_links": "id", "mix": "_id", "removed": "row"})
+    assert one_per_class(renamed).count() == 8
 
 
 def test_bands_reach_the_recall():
@@ -187,6 +189,14 @@ def test_toxicity_finds_terms_and_misspellings(spark):
     assert new.select(toxicity(empty).alias("s")).where("s > 0.01").count() == 0
 
 
+def test_terms_in_letters_of_other_planes_are_learned(spark):
+    # A mild insult in mathematical bold letters stands for disguised abuse.
+    term = "".join(chr(0x1D41A + ord(c) - 97) for c in "rotten")
+    texts = [(i, " ".join([*words(i, 30), *([term] if i % 4 == 0 else [])])) for i in range(400)]
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert model.features(f"you {term}")[0] > 0 == model.features("you lovely \U0010FFFF")[0]
+
+
 def test_every_telling_term_is_learned(spark):
     # Made-up words stand for abuse.
     terms = [f"{a}{b}{c}{d}" for a in "bdfgklmn" for b in "aeiou" for c in "prst" for d in ("ax", "ox")]
@@ -222,6 +232,13 @@ def test_repeated_lines_go_however_short(spark):
     assert rows[4].text == texts[3][1]
 
 
+def test_different_texts_under_one_id_are_different_documents(spark):
+    shared = "This long line stands in two documents of the set."
+    texts = [(1, f"{shared}\nOwn."), (2, f"Unique words that stand nowhere else, at the start of it.\n{shared}"), (2, f"{shared}\nMore of its own.")]
+    left = {r.text for r in remove_repeats(table(spark, texts)).collect()}
+    assert left == {texts[0][1], "Unique words that stand nowhere else, at the start of it.\n", "\nMore of its own."}
+
+
 def test_text_of_its_own_between_repeated_passages_stays(spark):
     # Made-up order forms.
     form = "Thank you for your order in our shop. Price {} euros. Please keep this number for all of your questions."
