@@ -34,7 +34,9 @@ class LanguageModel:
 
 
 def _letters(text: str | None) -> str:
-    return _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    """The words of a text in lower case; none if it has no letter, only numbers such as ½ or Ⅳ."""
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def _trigrams(text: str) -> np.ndarray:

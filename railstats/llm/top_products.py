@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railstats.session import cut_lineage
+
 QUERIES_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 2048
 
@@ -90,13 +92,17 @@ def top_products(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_i
     query with fewer than ``k`` candidates gets them all.
 
     Rows with a NULL id or vector or a NULL in it take no part. Of several rows
-    with one id, that with the smallest vector counts. Vectors must have one length.
+    with one id, that with the smallest vector counts. A shorter vector counts as if
+    zeros followed.
 
     Queries are sent to all tasks in blocks of 4096, so memory is bounded however
     many there are; each block is one pass over the vectors.
     """
     usable = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & F.forall(vector_col, lambda x: x.isNotNull()))
     usable = usable.groupBy(F.col(id_col).cast("long").alias(id_col)).agg(F.min(vector_col).alias("_vector"))
+    usable = cut_lineage(usable)
+    longest = usable.agg(F.max(F.size("_vector"))).first()[0] or 0
+    usable = usable.withColumn("_vector", F.concat("_vector", F.array_repeat(F.lit(0), F.lit(longest) - F.size("_vector"))))
     queries = usable.where(is_query)
     blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
     found = None

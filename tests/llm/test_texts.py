@@ -144,9 +144,9 @@ def test_languages_and_their_shares(spark):
     english, german = "the cat and the dog went with this thing there", "der hund und die katze gehen nicht mit einer maus"
     docs = table(spark, [(i, english) for i in range(9)]).unionByName(table(spark, [(i, german) for i in range(9)], "de"))
     model = learn_languages(docs.unionByName(table(spark, [(99, "x"), (98, None)], None)))
-    texts = table(spark, [(1, english * 3), (2, german), (3, f"{english} {english} {german}"), (4, None), (5, "12 !"), (6, "")])
+    texts = table(spark, [(1, english * 3), (2, german), (3, f"{english} {english} {german}"), (4, None), (5, "12 !"), (6, ""), (7, "½ ² Ⅳ")])
     found = {r.doc_id: r.f for r in texts.select("doc_id", language_shares(model).alias("f")).collect()}
-    assert [found[i].lang for i in range(1, 7)] == ["en", "de", "en", "und", "und", "und"]
+    assert [found[i].lang for i in range(1, 8)] == ["en", "de", "en", "und", "und", "und", "und"]
     assert len(found[1].languages) == 1 and abs(found[3].score - 2 / 3) < 0.1
     none = learn_languages(docs.limit(0))
     assert texts.select(language_shares(none).alias("f")).where("f.lang != 'und'").count() == 0

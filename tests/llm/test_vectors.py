@@ -84,4 +84,6 @@ def test_top_products_match_all_products(spark):
     for q in range(0, 3000, 500):
         order = [i for i in np.lexsort((np.arange(3000), -(x @ x[q]))) if i != q][:7]
         assert [found[q, k + 1] for k in range(7)] == [(i, int(x[i] @ x[q])) for i in order]
+    mixed = spark.createDataFrame([(0, [1, 2, 3]), (1, [5]), (2, [1, 1]), (3, [])], "vec_id long, vector array<long>")
+    assert [tuple(r) for r in top_products(mixed, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 5), (0, 2, 2, 3), (0, 3, 3, 0)]
     assert len(found) == 42 and top_products(vectors.limit(0), F.lit(True)).count() == 0
