@@ -50,6 +50,12 @@ def minutes_between(start: Column, end: Column) -> Column:
     return epoch_minute(end) - epoch_minute(start)
 
 
+def local_midnight_minute(day: Column, tz: str) -> Column:
+    """Whole minutes from the epoch to the start of a calendar ``day`` in ``tz``."""
+    start = F.convert_timezone(F.lit(tz), F.lit("UTC"), day.cast("timestamp_ntz"))
+    return (F.unix_date(F.to_date(start)) * 1440 + F.hour(start) * 60 + F.minute(start)).cast("bigint")
+
+
 def hour_start(ts: Column) -> Column:
     """The instant truncated to the whole UTC hour (equal to the local hour for whole-hour zones)."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

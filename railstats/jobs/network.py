@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railstats.config import DEFAULT, RUN_DATES, RailConfig
 from railstats.jobs.marts import network_passage_facts, train_dimension
-from railstats.plans import delays, journeys, network, prediction, runs
+from railstats.plans import delays, journeys, network, operations, prediction, runs, station_trends
 from railstats.plans.raw import network_announcements, rebuild_raw_announcements
+from railstats.session import fresh_dir
 from railstats.sources.landed import LandedTables
 
 
@@ -138,6 +139,27 @@ def earliest_arrival_matrix(
     return journeys.earliest_arrivals(current, start, cfg=cfg)
 
 
+def running_calendars(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Validity, regular weekdays and exceptions of each train number."""
+    return operations.running_calendars(network_announcements(LandedTables(spark, folder).announcement_polls(), cfg), cfg)
+
+
+def track_occupancy(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Most trains at once per station and day, and how many pairs shared a track."""
+    return operations.track_occupancy(network_announcements(LandedTables(spark, folder).announcement_polls(), cfg), cfg)
+
+
+def punctuality_change_points(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Days on which a station's punctuality shifted, as the parts between them."""
+    return station_trends.change_points(network_passage_facts(spark, folder, cfg), cfg=cfg)
+
+
+def station_period_statistics(spark: SparkSession, folder: str, cfg: RailConfig = DEFAULT) -> DataFrame:
+    """Trains and delays per station for every period of days, from summaries stored per day."""
+    stored = station_trends.store_daily_summaries(network_passage_facts(spark, folder, cfg), fresh_dir(spark, "daily-summaries"))
+    return station_trends.period_statistics(stored)
+
+
 def _features(spark: SparkSession, folder: str, cfg: RailConfig) -> DataFrame:
     t = LandedTables(spark, folder)
     return prediction.passage_features(t.announcement_polls(), network_passage_facts(spark, folder, cfg), t.poll_log(), 2, cfg)

@@ -291,8 +291,8 @@ def reachable_stations(passages: DataFrame, start: str = "Srp") -> DataFrame:
     return visited
 
 
-def running(current: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
-    """Current announcements that are neither withdrawn nor cancelled, with the columns that place them in a run."""
+def running(current: DataFrame, cfg: RailConfig = DEFAULT, *more: str) -> DataFrame:
+    """Current announcements that are neither withdrawn nor cancelled, with the columns that place them in a run and ``more``."""
     off = F.coalesce(F.col("deleted"), F.lit(False)) | F.coalesce(F.col("canceled"), F.lit(False))
     advertised = F.col("advertised_time_at_location")
     return current.where(~off).select(
@@ -302,6 +302,7 @@ def running(current: DataFrame, cfg: RailConfig = DEFAULT) -> DataFrame:
         "activity_type",
         advertised.alias("advertised_time"),
         F.coalesce("time_at_location", "estimated_time_at_location", advertised).alias("best_time"),
+        *more,
     )
 
 
