@@ -212,6 +212,28 @@ def test_misspelled_forms_of_a_stem_are_found(spark):
     assert all(model.features(w)[2] > 0 for w in ("rottre", "roters")) and model.features("rotterish")[0] > 0
 
 
+def test_short_unspaced_and_quoted_terms_are_learned(spark):
+    # Mild made-up insults stand for abuse. Every third clean text quotes one of them, and some use "grumpy" too.
+    def text(i):
+        if i % 4 == 0:
+            return ["oaf", f"{'你他她我'[i // 4 % 4]}是笨蛋{'吧啊了'[i // 4 % 3]}", "rotten", "grumpy"]
+        return ['He said "you rotten thing" to me', "今天天气很好", *(["grumpy"] if i % 10 == 1 else [])]
+
+    texts = [(i, " ".join([*words(i, 30), *text(i)])) for i in range(400)]
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert all(model.features(t)[0] > 0 for t in ("oaf", "他是笨蛋", "rotten"))
+    assert model.features("今天很好")[0] == model.features("grumpy")[0] == 0 < model.features("grumpy")[5]
+
+
+def test_texts_that_share_a_long_word_all_teach(spark):
+    # Made-up words stand for abuse; each has its own texts, and all texts share one long word.
+    terms = ["rotten", "nasty", "awful", "beastly"]
+    names = ["".join(chr(97 + int(d)) for d in str(10_000 + i)) for i in range(400)]
+    texts = [(i, f"{names[i]} international {terms[i // 4 % 4] if i % 4 == 0 else 'lovely'}") for i in range(400)]
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert all(model.features(t)[0] > 0 for t in terms)
+
+
 def test_repeated_passages_go_and_offsets_fit(spark):
     shared = "This long passage stands in several documents of the set. It has two sentences of many words."
     texts = [(1, f"First own words here. {shared}\nEnd."), (2, f"{shared} And other things follow here."), (3, None), (4, ""), (5, "End."), (None, shared)]
