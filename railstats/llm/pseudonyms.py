@@ -12,6 +12,7 @@ All of it is column expressions.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -39,22 +40,33 @@ def _account_pattern() -> str:
 
 
 # A pattern for each kind of value. Possessive quantifiers (++) keep the scan linear.
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ACCOUNT = _account_pattern()
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
 SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ISO_DATE = r"(?<![\w-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\w-])"
-DAY_FIRST_DATE = r"(?<![\w./])\d{1,2}([./])\d{1,2}\1(?:19|20)\d{2}(?![\w/])"
+SLASHED_DATE = r"(?<![\w./])\d{1,2}([./])\d{1,2}\1(?:19|20)\d{2}(?![\w/])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+_PHONES = (
+    r"\+\d{8,15}",
+    r"\+\d{1,3}[ .-]?(?:\(0\))?\d{1,4}(?:[ .-]\d{2,4}){2,4}",
+    r"0\d{1,3}(?:[ .-]\d{2,3}){3,4}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}",
+)
+PHONE = rf"(?<![\w.])(?:{'|'.join(_PHONES)})(?![\w-])"
 SECRET = r"\bAKIA[A-Z0-9]{16}\b|(?<=password=)[^\s\"']++|(?<=[\"'])[0-9a-f]{32,}(?=[\"'])"
 
-_ANY = "|".join([EMAIL, SECRET, CARD, ACCOUNT, SOCIAL_SECURITY, ISO_DATE, DAY_FIRST_DATE.replace(r"\1", "[./]"), ADDRESS, PHONE])
+_ANY = "|".join([EMAIL, SECRET, CARD, ACCOUNT, SOCIAL_SECURITY, ISO_DATE, SLASHED_DATE.replace(r"\1", "[./]"), ADDRESS, PHONE])
 # Characters of which every value above has one; texts without them aren't searched.
 _TRACE = r"[0-9@=]"
 
 _DAYS = (17, 4297)  # their product is the number of days from 1900 to 2099
 _FIRST_DAY = "1900-01-01"
+# Month and day of all dates that can only be read month first, without the leap day.
+_MONTH_FIRST = [f"{m:02}/{d:02}" for m in range(1, 13) for d in range(13, monthrange(2023, m)[1] + 1)]
+
+# First and last letter of alphabets in which letters follow each other.
+_ALPHABETS = ("az", "AZ", "àö", "øþ", "αω", "ая")
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,18 +94,27 @@ def permuted(parts: Column, key: str, kind: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(_TURNS - 1)), parts, turn)
 
 
+def _code(c: Column) -> Column:
+    return F.conv(F.hex(F.encode(c, "UTF-32")), 16, 10).cast("long")
+
+
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+
 def _permuted_characters(text: Column, key: str, kind: str, letters: int = 26) -> Column:
     """Digits become digits, letters become letters of the same case, all others stay."""
 
     def part(c: Column) -> Column:
-        code = F.ascii(c).cast("long")
-        first = F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).when(c.rlike("[A-Z]"), 65).otherwise(code).cast("long")
-        size = F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Za-z]"), letters).otherwise(1).cast("long")
-        return F.struct((code - first).alias("v"), size.alias("r"), first.alias("first"))
+        first, size = F.when(c.rlike("[0-9]"), "0"), F.when(c.rlike("[0-9]"), 10)
+        for a, z in _ALPHABETS:
+            inside = c.rlike(f"[{a}-{z}]")
+            first, size = first.when(inside, a), size.when(inside, letters if a in "aA" else ord(z) - ord(a) + 1)
+        return F.struct((_code(c) - _code(F.coalesce(first, c))).alias("v"), F.coalesce(size, F.lit(1)).cast("long").alias("r"), F.coalesce(first, c).alias("first"))
 
     def joined(parts: Column) -> Column:
         new = permuted(F.transform(parts, lambda p: F.struct(p["v"], p["r"])), key, kind)
-        return F.array_join(F.zip_with(parts, new, lambda old, p: F.char(old["first"] + p["v"])), "")
+        return F.array_join(F.zip_with(parts, new, lambda old, p: F.when(p["r"] == 1, old["first"]).otherwise(_character(_code(old["first"]) + p["v"]))), "")
 
     return _bound(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), part), joined)
 
@@ -182,12 +203,26 @@ def _date(m: Column, key: str, pattern: str) -> Column:
         number = F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
         new = permuted(_numbers((F.floor(number / _DAYS[1]), _DAYS[0]), (number % _DAYS[1], _DAYS[1])), key, "date")
         moved = _bound(new, lambda p: F.date_add(F.lit(_FIRST_DAY).cast("date"), (p[0]["v"] * _DAYS[1] + p[1]["v"]).cast("int")))
-        return F.when(day.isNull(), m).otherwise(F.replace(F.date_format(moved, pattern), F.lit("/"), F.when(separator != "", separator).otherwise("/")))
+        return F.when(day.isNull(), _month_first_date(m, key) if "/" in pattern else m).otherwise(F.replace(F.date_format(moved, pattern), F.lit("/"), F.when(separator != "", separator).otherwise("/")))
 
     plain = F.replace(m, F.lit("."), F.lit("/"))
     return _bound(F.try_to_timestamp(plain, F.lit(pattern.replace("dd", "d").replace("MM", "M"))).cast("date"), renewed)
 
 
+def _month_first_date(m: Column, key: str) -> Column:
+    """Dates such as 12/25/2024 among themselves, so that none gets the pseudonym of a date read day first."""
+    parts = F.split(m, "/")
+    month, day, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2).cast("int")
+    place = F.array_position(F.array(*map(F.lit, _MONTH_FIRST)), F.concat_ws("/", F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+    new = permuted(_numbers((year - 1900, 200), (place - 1, len(_MONTH_FIRST))), key, "month-first date")
+    written = _bound(new, lambda p: F.concat_ws("/", F.get(F.array(*map(F.lit, _MONTH_FIRST)), p[1]["v"].cast("int")), (p[0]["v"] + 1900).cast("string")))
+    # Leap days stay leap days of one of the 49 leap years from 1904 to 2096.
+    leap = m.rlike("^0?2/29/") & (year % 4 == 0) & (year > 1900)
+    leap_years = permuted(_numbers((F.floor(year / 4) - 476, 49), (F.lit(0), 1)), key, "leap day")
+    moved = _bound(leap_years, lambda p: F.concat(F.lit("02/29/"), (4 * (p[0]["v"] + 476)).cast("string")))
+    return F.when(F.size(parts) != 3, m).when(place > 0, written).when(leap, moved).otherwise(m)
+
+
 def _address(m: Column, key: str) -> Column:
     parts = [F.split(m, r"\.")[i].cast("int") for i in range(4)]
     new = permuted(_numbers(*[(p, 256) for p in parts]), key, "address")
@@ -221,7 +256,7 @@ def _pseudonym(m: Column, key: str) -> Column:
     return (
         F.when(whole(EMAIL), _email(m, key))
         .when(whole(ISO_DATE), _date(m, key, "yyyy-MM-dd"))
-        .when(whole(DAY_FIRST_DATE), _date(m, key, "dd/MM/yyyy"))
+        .when(whole(SLASHED_DATE), _date(m, key, "dd/MM/yyyy"))
         .when(whole(SOCIAL_SECURITY), _social_security(m, key))
         .when(whole(ADDRESS), _address(m, key))
         .when(whole(CARD), _card(m, key))

@@ -60,6 +60,28 @@ def test_one_document_of_each_class_stays(odd_docs):
     assert one_per_class(renamed).count() == 8
 
 
+def test_pseudonyms_of_many_formats(spark):
+    # All values are made up for the test.
+    values = ["12/25/2024", "02/29/2024", "25/12/2024", "+12125550100", "06 12 34 56 78", "+46 70 123 45 67", "070-123 45 67", "+33 6 12 34 56 78", "jörg@example.org", "иван.п@example.org"]
+    plain = ["on 12/32/2024 and 13/13/2024", "02/29/2023", "1 200 30 4", "12.25.2024", "rows 10 20 30 40", "3 + 4", "år 2024, 0.25"]
+    rows = pseudonymise(table(spark, enumerate([f"({v}) {v}." for v in values] + plain)), "k").orderBy("doc_id").collect()
+
+    def shape(text):
+        return re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "0", text))
+
+    for value, row in zip(values, rows):
+        new = row.text[1:].split(")")[0]
+        assert row.text == f"({new}) {new}." and new != value and shape(new) == shape(value)
+        assert "@" not in value or all(a != b for a, b in zip(new.split("@")[0][:1], value))
+    assert int(rows[0].text[4:6]) > 12 and rows[1].text.startswith("(02/29/") and int(rows[1].text[7:11]) % 4 == 0
+    assert [r.text for r in rows[len(values) :]] == plain
+
+
+def test_month_first_dates_stay_different(spark):
+    days = [f"{d:%m/%d/%Y}" for d in np.arange("2023-01-01", "2025-01-01", dtype="datetime64[D]").tolist()]
+    assert pseudonymise(table(spark, enumerate(days)), "k").select("text").distinct().count() == len(days)
+
+
 def test_bands_reach_the_recall():
     bands, rows = bands_and_rows(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999
