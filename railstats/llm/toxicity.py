@@ -242,13 +242,13 @@ def learn_toxicity(
     sample: int = 20_000,
     least_weight: float = 4.0,
     least_frequent_weight: float = 1.1,
-    least_evidence: float = 30.0,
+    least_evidence: float = 20.0,
 ) -> ToxicityModel:
     """Learn terms and weights from about ``sample`` labelled documents, chosen by a hash of their id.
 
     Toxic texts use a term at least e**``least_weight`` times as often as clean ones,
     quotations left out. Words above e**``least_frequent_weight`` count apart, with a weight of
-    their own. Either needs ``least_evidence``: chance reaches 30 for one in ten million words.
+    their own. Either needs ``least_evidence``: chance reaches 20 for about one in 100,000 words.
     Texts of one label teach once if the three smallest hashes of their long words are the
     same, as in near copies, or all words of a text without three long ones.
 
