@@ -34,7 +34,7 @@ from railstats.functions.expressions import delay_minutes, effective_time
 from railstats.plans.raw import station_candidates
 from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_ANNOUNCEMENT_RESPONSE, LANDED_STATION_RESPONSE
 from railstats.session import cut_lineage
-from railstats.sources.responses import announcement_fields, scan_announcement_bodies
+from railstats.sources.responses import store_elements
 
 PUNCTUALITY = "mart/stream_punctuality_by_day"
 DEPARTURES = "mart/stream_departures_per_hour"
@@ -103,7 +103,7 @@ def stream_responses(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        lake.load_announcements(scan_announcement_bodies(batch, announcement_fields(batch)), None, stations)
+        lake.load_announcements(store_elements(batch), None, stations)
 
     return _run(reader.parquet(landing), apply, checkpoint)
 
