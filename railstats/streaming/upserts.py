@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from railstats.plans.models import punctuality_aggs, stage_announcements
 from railstats.functions.expressions import delay_minutes, effective_time
 from railstats.plans.raw import station_candidates
 from railstats.schemas import LANDED_ANNOUNCEMENT, LANDED_ANNOUNCEMENT_RESPONSE, LANDED_STATION_RESPONSE
-from railstats.session import cut_lineage
 from railstats.sources.responses import store_elements
 
 PUNCTUALITY = "mart/stream_punctuality_by_day"
@@ -54,11 +54,24 @@ def _run(source: DataFrame, apply, checkpoint: str, wait: bool = True) -> Stream
     return query
 
 
-def landed_announcement_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _run_on_announcements(
+    spark: SparkSession, landing: str, apply: Callable[[DataFrame], None], checkpoint: str, max_files_per_trigger: int | None
+) -> StreamingQuery:
+    """Call ``apply`` with the rows of newly landed announcement files.
+
+    The rows that a stream hands over always carry all their columns. So the stream only
+    tells which files are new, and each step reads the columns it needs from them.
+    """
     reader = spark.readStream.schema(LANDED_ANNOUNCEMENT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+
+    def read(batch: DataFrame, epoch_id: int) -> None:
+        files = [unquote(r.file_path) for r in batch.distinct().collect()]
+        if files:
+            apply(spark.read.schema(LANDED_ANNOUNCEMENT).parquet(*files))
+
+    return _run(reader.parquet(landing).select("_metadata.file_path"), read, checkpoint)
 
 
 def stream_upsert(
@@ -77,12 +90,12 @@ def stream_upsert(
     its rows stored already, but not yet what derives from them.
     """
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
+    def apply(batch: DataFrame) -> None:
         days = lake.load_announcements(batch, None, stations).days
         if refresh is not None and days:
             refresh(lake, days)
 
-    return _run(landed_announcement_stream(spark, landing, max_files_per_trigger), apply, checkpoint)
+    return _run_on_announcements(spark, landing, apply, checkpoint, max_files_per_trigger)
 
 
 def stream_responses(
@@ -147,21 +160,19 @@ def stream_alerts(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
     a train that arrives before midnight may connect to one after it.
     """
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
+    def apply(batch: DataFrame) -> None:
         times = expected_times(batch, lake.cfg)
         days = distinct_days(times)
         if not days:
             return
-        stored = lake.read(EXPECTED_TIMES)
-        if stored is not None:
-            times = stored.where(F.col(DAY).isin(days)).unionByName(times)
-        lake.write_days(cut_lineage(times.distinct()), EXPECTED_TIMES)
+        # Rows that land again, or are stored again after a failure, change no alert.
+        lake.add_to_days(times, EXPECTED_TIMES)
         arrival_days = sorted({d - timedelta(days=n) for d in days for n in (0, 1)})
         needed = sorted({d + timedelta(days=n) for d in arrival_days for n in (0, 1)})
         alerts = connection_alerts(lake.read(EXPECTED_TIMES).where(F.col(DAY).isin(needed)))
         lake.write_days(alerts.where(F.col(DAY).isin(arrival_days)), ALERTS, arrival_days)
 
-    return _run(landed_announcement_stream(spark, landing, max_files_per_trigger), apply, checkpoint)
+    return _run_on_announcements(spark, landing, apply, checkpoint, max_files_per_trigger)
 
 
 def alerts_table(lake: Lake) -> DataFrame:

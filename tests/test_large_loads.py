@@ -3,6 +3,7 @@
 from railstats.operators.upsert import at_marked_positions, mark_positions
 from railstats.plans.lake import Lake
 from railstats.session import fresh_dir
+from railstats.streaming import upserts
 from tests.builders import announcement, landed
 
 
@@ -26,3 +27,26 @@ def test_a_load_sorts_whole_rows_of_the_newest_poll_only(spark, monkeypatch):
     assert lake.load_announcements(polls(spark, 1, 2, 3, 3), None).n_rows == 1
     assert merged == [2]
     assert [r.poll_id for r in lake.raw_announcements().collect()] == [3]
+
+
+def test_stream_steps_read_only_their_columns(spark):
+    landing, plans = fresh_dir(spark, "landing") + "/new polls", []
+    polls(spark, 1, 2).write.parquet(landing)
+
+    def apply(batch):
+        ids = batch.select("poll_id")
+        plans.append((sorted(r.poll_id for r in ids.collect()), ids._jdf.queryExecution().executedPlan().toString()))
+
+    upserts._run_on_announcements(spark, landing, apply, fresh_dir(spark, "checkpoint"), None)
+    [(ids, plan)] = plans
+    assert ids == [1, 2] and "ReadSchema: struct<poll_id:bigint>" in plan
+
+
+def test_alerts_leave_stored_times_in_place(spark):
+    lake, landing, checkpoint = Lake(spark, fresh_dir(spark, "lake")), fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    stored = []
+    for poll in (1, 2):
+        polls(spark, poll).write.mode("append").parquet(landing)
+        upserts.stream_alerts(spark, landing, lake, checkpoint)
+        stored.append(set(lake.read(upserts.EXPECTED_TIMES).inputFiles()))
+    assert stored[0] < stored[1]
