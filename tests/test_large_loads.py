@@ -2,6 +2,7 @@
 
 from railstats.operators.upsert import at_marked_positions, mark_positions
 from railstats.plans.lake import Lake
+from railstats.plans.raw import load_candidates
 from railstats.session import fresh_dir
 from railstats.streaming import upserts
 from tests.builders import announcement, landed
@@ -29,6 +30,12 @@ def test_a_load_sorts_whole_rows_of_the_newest_poll_only(spark, monkeypatch):
     assert [r.poll_id for r in lake.raw_announcements().collect()] == [3]
 
 
+def test_stations_are_chosen_before_rows_are_checked(spark):
+    plan = load_candidates(polls(spark, 1), ["Srp"])._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert condition.index("Srp") < condition.index("RLIKE")
+
+
 def test_stream_steps_read_only_their_columns(spark):
     landing, plans = fresh_dir(spark, "landing") + "/new polls", []
     polls(spark, 1, 2).write.parquet(landing)
