@@ -44,3 +44,11 @@ def test_bodies_are_parsed_once_with_all_fields(spark):
     rows = responses.store_elements(made_up_bodies(spark, 2))
     assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r.element_no, r.AdvertisedTrainIdent, r.Level) for r in rows.collect()) == [(0, "1", 2), (1, "1", 2)]
+
+
+def test_few_bodies_are_read_at_once(spark, monkeypatch):
+    before, during = spark.conf.get(responses.ROWS_AT_ONCE), []
+    spread = responses.spread_bodies
+    monkeypatch.setattr(responses, "spread_bodies", lambda r: during.append(spark.conf.get(responses.ROWS_AT_ONCE)) or spread(r))
+    responses.store_bodies(made_up_bodies(spark, 3), fresh_dir(spark, "stored"))
+    assert (during, spark.conf.get(responses.ROWS_AT_ONCE)) == (["16"], before)
